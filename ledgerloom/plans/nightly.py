@@ -1,7 +1,7 @@
 """The nightly, watermark-driven posting load.
 
 Each run extracts the postings loaded after the last committed watermark
-and up to the run time, merges them into a maintained table of latest
+and up to the run time, merges them into the maintained table of latest
 deliveries (partitioned by booking month), restates the account-month
 turnover of every month the batch touches, and only then commits the run
 time as the new watermark.  A run that stops before committing is simply
@@ -12,39 +12,37 @@ produces the same partitions.
 from __future__ import annotations
 
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.conform import month_start
-from ledgerloom.operators.core import latest
+from ledgerloom.plans.maintained import LatestTable, path_exists, read_aggregate, restate
 from ledgerloom.plans.postings import POSTING_COLUMNS
 from ledgerloom.sources.increments import extract_increment
-from ledgerloom.sources.publish import publish
 
 TURNOVER_COLUMNS = ["account_id", "currency", "month", "postings", "net_amount"]
+TURNOVER_MEASURES = {"postings": F.count(F.lit(1)), "net_amount": F.sum("amount").cast("decimal(38,2)")}
+
+
+def latest_postings(spark: SparkSession, root: str) -> LatestTable:
+    """The maintained table of latest posting deliveries, partitioned by booking month."""
+    return LatestTable(spark, f"{root}/postings", "posting_id", "loaded_at", "month", month_start("booked_at"))
 
 
 class NightlyLoad:
-    """State of one maintained load: folders for postings, turnover, watermarks and staging."""
+    """State of one maintained load: postings, turnover and the watermark log."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.postings_path = f"{self.root}/postings"
+        self.postings = latest_postings(spark, self.root)
         self.turnover_path = f"{self.root}/turnover"
         self.watermark_path = f"{self.root}/_watermarks"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
-
     def committed_watermark(self):
         """The run time of the last committed run, or None before the first."""
-        if not self._exists(self.watermark_path):
+        if not path_exists(self.spark, self.watermark_path):
             return None
         return self.spark.read.parquet(self.watermark_path).agg(F.max("watermark")).first()[0]
 
@@ -60,58 +58,19 @@ class NightlyLoad:
         run stops just before committing (as a crash would).
         """
         low = self.committed_watermark()
-        batch = extract_increment(source, "loaded_at", low, run_time).select(*POSTING_COLUMNS)
-        batch = batch.withColumn("month", month_start("booked_at")).cache()
+        batch = extract_increment(source, "loaded_at", low, run_time).select(*POSTING_COLUMNS).cache()
         n = batch.count()
         if n:
-            self._merge(batch)
+            staged = self.postings.merge(batch, f"{self.root}/_stage")
+            restate(self.spark, self.turnover_path, staged, "month", ["account_id", "currency"], TURNOVER_MEASURES)
         batch.unpersist()
         if commit:
             self._commit(run_time)
         return n
 
-    def _current(self) -> DataFrame:
-        return self.spark.read.parquet(self.postings_path).filter(~F.col("is_tombstone")).drop("is_tombstone")
-
-    def _merge(self, batch: DataFrame) -> None:
-        spark = self.spark
-        ids = batch.select("posting_id").distinct()
-        have = self._exists(self.postings_path)
-        if have:
-            current = self._current()
-            earlier_months = current.join(ids, "posting_id", "left_semi").select("month")
-            touched = batch.select("month").unionByName(earlier_months).distinct()
-            old = current.join(touched, "month", "left_semi")
-            merged = latest(old.unionByName(batch), "posting_id", ["loaded_at"])
-        else:
-            touched = batch.select("month").distinct()
-            merged = latest(batch, "posting_id", ["loaded_at"])
-        merged = merged.withColumn("is_tombstone", F.lit(False))
-        # A touched month left without postings gets a tombstone row, so its
-        # partition is rewritten (emptied) rather than left with stale rows.
-        emptied = touched.join(merged.select("month").distinct(), "month", "left_anti")
-        tomb = emptied.select(*[F.lit(None).cast(merged.schema[c].dataType).alias(c) for c in POSTING_COLUMNS],
-                              "month", F.lit(True).alias("is_tombstone"))
-        # Stage the merged months first: never overwrite a folder while reading it.
-        stage = f"{self.root}/_stage/{uuid.uuid4().hex}"
-        publish(merged.unionByName(tomb), stage, ["month"], mode="errorifexists")
-        staged = spark.read.parquet(stage)
-        publish(staged, self.postings_path, ["month"], mode="replace_partitions" if have else "errorifexists")
-        live = staged.filter(~F.col("is_tombstone"))
-        turnover = (live.groupBy("account_id", "currency", "month")
-                    .agg(F.count(F.lit(1)).alias("postings"), F.sum("amount").cast("decimal(38,2)").alias("net_amount"))
-                    .withColumn("is_tombstone", F.lit(False)))
-        tomb_t = staged.filter(F.col("is_tombstone")).select(
-            F.lit(None).cast("bigint").alias("account_id"), F.lit(None).cast("string").alias("currency"), "month",
-            F.lit(None).cast("bigint").alias("postings"), F.lit(None).cast("decimal(38,2)").alias("net_amount"),
-            F.lit(True).alias("is_tombstone"))
-        publish(turnover.unionByName(tomb_t), self.turnover_path, ["month"],
-                mode="replace_partitions" if self._exists(self.turnover_path) else "errorifexists")
-
     def turnover(self) -> DataFrame:
         """The maintained account-month turnover."""
-        t = self.spark.read.parquet(self.turnover_path)
-        return t.filter(~F.col("is_tombstone")).select(*TURNOVER_COLUMNS)
+        return read_aggregate(self.spark, self.turnover_path).select(*TURNOVER_COLUMNS)
 
 
 def nightly_incremental_load(spark: SparkSession, postings: DataFrame, root: str, run_times: list[str],

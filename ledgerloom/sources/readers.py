@@ -38,7 +38,7 @@ class Tables:
 
 
 def read_source(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
-                options: dict | None = None) -> tuple[DataFrame, DataFrame]:
+                options: dict | None = None, stage_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Read Parquet, CSV or JSON lines against a declared schema.
 
     Returns ``(rows, rejects)``.  Text formats are parsed in PERMISSIVE mode
@@ -46,6 +46,11 @@ def read_source(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
     is set aside in ``rejects`` (with its raw text in ``_corrupt_record``)
     while the other records load.  Parquet carries its own types and yields
     no rejects.
+
+    Spark cannot split a raw text scan on the corrupt-record column alone,
+    so the parsed records are materialized once: written to ``stage_path``
+    (a typed staging table, the normal first step of a load) or, without
+    one, persisted.
     """
     fmt = fmt.lower()
     if fmt == "parquet":
@@ -58,6 +63,12 @@ def read_source(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
         opts.update({"header": "true", "multiLine": "true", "escape": '"'})
     opts.update(options or {})
     parsed = spark.read.schema(read_schema).options(**opts).format(fmt).load(path)
+    if stage_path:
+        parsed.write.mode("errorifexists").parquet(stage_path)
+        parsed = spark.read.parquet(stage_path)
+    else:
+        from pyspark import StorageLevel
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     bad: Column = F.col(CORRUPT_COLUMN).isNotNull()
     rows = parsed.filter(~bad).drop(CORRUPT_COLUMN)
     rejects = parsed.filter(bad)
