@@ -81,8 +81,6 @@ def _text(df: DataFrame, c: str) -> Column:
     t = dict(df.dtypes)[c]
     if t == "date":
         return F.date_format(F.col(c), "yyyy-MM-dd")
-    if t.startswith("timestamp"):
-        return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return F.col(c).cast("string")
 
 

@@ -104,7 +104,7 @@ v AS (
 # Posting fact rows with the attributes of the account version in force.
 FACT = POSTINGS_RUB + "," + ACCOUNT_VERSIONS + "," + BRANCH_LOOKUP + "," + PRODUCT_MAP + """,
 fact AS (
-  SELECT prub.*, v.account_id AS dim_account_id, v.version, v.branch_code AS v_branch_code,
+  SELECT prub.*, v.account_id AS dim_account_id, v.version, v.branch_code AS v_branch_code, v.valid_from AS v_valid_from,
          blook.region_name, pm.target_code AS product_family,
          ch.target_code AS channel_c, tx.target_code AS txn_category,
          CAST(date_trunc('month', prub.booked_at) AS DATE) AS month
@@ -705,3 +705,188 @@ SELECT source_system, party_ref, NULLIF(lower(trim(email)), '') AS email,
        NULLIF(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS phone, NULLIF(trim(city), '') AS city, updated
 FROM u""",
 }
+
+# Keyed account dimension: versions numbered in (account_id, valid_from) order, with attributes.
+ACCOUNT_DIM = ACCOUNT_VERSIONS + "," + BRANCH_LOOKUP + "," + PRODUCT_MAP + """,
+adim AS (
+  SELECT CAST(row_number() OVER (ORDER BY v.account_id, v.valid_from) AS BIGINT) AS account_key, v.account_id, v.version,
+         v.owner_ref, v.product_code, pm.target_code AS product_family, v.currency, v.status, v.credit_limit,
+         v.branch_code, blook.branch_name, blook.region_name, v.valid_from, v.valid_to, v.is_current
+  FROM v LEFT JOIN pm ON pm.source_code = v.product_code LEFT JOIN blook ON blook.branch_code = v.branch_code)"""
+
+FACT_KEYED = FACT + """,
+kv AS (SELECT account_key, account_id, valid_from FROM (
+  SELECT CAST(row_number() OVER (ORDER BY account_id, valid_from) AS BIGINT) AS account_key, account_id, valid_from FROM v)),
+fk AS (
+  SELECT fact.posting_id, CAST(coalesce(kv.account_key, -1) AS BIGINT) AS account_key,
+         CAST(strftime(fact.booked_at, '%Y%m%d') AS INTEGER) AS date_key, fact.booked_at, fact.currency, fact.amount,
+         fact.amount_rub, fact.channel_c AS channel, fact.txn_category, fact.reversal_of
+  FROM fact LEFT JOIN kv ON kv.account_id = fact.dim_account_id AND kv.valid_from = fact.v_valid_from)"""
+
+TURNOVER_AGG = """
+SELECT region_name, product_family, channel_c AS channel, month, count(*) AS postings, count(amount_rub) AS rub_count,
+       CAST(coalesce(sum(amount_rub), 0) AS DECIMAL(38,2)) AS rub_sum, CAST(min(amount_rub) AS DECIMAL(38,2)) AS rub_min,
+       CAST(max(amount_rub) AS DECIMAL(38,2)) AS rub_max
+FROM fact GROUP BY ALL"""
+
+POSTINGS_COLS = ("posting_id, account_id, booked_at, value_date, amount, currency, txn_code, channel, counterparty, "
+                 "narrative, reversal_of, batch_id, loaded_at")
+
+ORACLE_SQL.update({
+    "load_account_core": _with(PRODUCT_MAP) + """
+SELECT change_id, account_id, op, changed_at, extracted_at, party_ref, NULLIF(upper(trim(product_code)), '') AS product_code,
+       pm.target_code AS product_family,
+       CASE WHEN NULLIF(upper(trim(currency)), '') = '810' THEN 'RUB' ELSE NULLIF(upper(trim(currency)), '') END AS currency,
+       NULLIF(upper(trim(branch_code)), '') AS branch_code, status, opened_on, closed_on, credit_limit, rate_pct,
+       overdraft_flag, paperless_flag, sms_flag
+FROM (SELECT DISTINCT * FROM account_feed) f LEFT JOIN pm ON pm.source_code = NULLIF(upper(trim(f.product_code)), '')""",
+
+    "scd2_late_change_merge": _with(ACCOUNT_VERSIONS) + """
+SELECT account_id, version, status, credit_limit, branch_code, valid_from, valid_to, is_current FROM v""",
+
+    "relink_facts_after_late_changes": _with(POSTINGS_LATEST, ACCOUNT_VERSIONS) + """
+SELECT p.posting_id, p.account_id, p.booked_at, coalesce(v.version, -1) AS version, v.status, v.branch_code
+FROM p LEFT JOIN v ON v.account_id = p.account_id AND v.valid_from <= p.booked_at
+                   AND (v.valid_to IS NULL OR p.booked_at < v.valid_to)""",
+
+    "build_account_dimension": _with(ACCOUNT_DIM) + """
+SELECT * FROM adim
+UNION ALL
+SELECT -1, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, true""",
+
+    "build_posting_fact": _with(FACT_KEYED) + " SELECT * FROM fk",
+
+    "optimize_posting_layout": _with(FACT_KEYED) + """
+SELECT * FROM fk WHERE booked_at >= TIMESTAMP '2024-03-01 00:00:00' AND booked_at < TIMESTAMP '2024-04-01 00:00:00'""",
+
+    "build_turnover_aggregate": _with(FACT) + TURNOVER_AGG,
+
+    "refresh_turnover_aggregate": _with(FACT) + TURNOVER_AGG,
+
+    "roll_up_turnover_aggregate": _with(FACT) + """
+SELECT region_name, CAST(year(booked_at) AS INTEGER) AS year, CAST(quarter(booked_at) AS INTEGER) AS quarter,
+       count(*) AS postings, count(amount_rub) AS rub_count, CAST(coalesce(sum(amount_rub), 0) AS DECIMAL(38,2)) AS rub_sum,
+       CAST(min(amount_rub) AS DECIMAL(38,2)) AS rub_min, CAST(max(amount_rub) AS DECIMAL(38,2)) AS rub_max,
+       CASE WHEN count(amount_rub) > 0 THEN CAST(coalesce(sum(amount_rub), 0) AS DOUBLE) / count(amount_rub) END AS avg_rub
+FROM fact GROUP BY ALL""",
+
+    "publish_postings_by_month": _with(POSTINGS_LATEST) + """
+SELECT *, CAST(date_trunc('month', booked_at) AS DATE) AS booked_month FROM p""",
+
+    "publish_mart_to_database": _with(FACT) + """
+SELECT region_name, month, count(*) AS postings, count(DISTINCT dim_account_id) AS accounts,
+       CAST(coalesce(sum(amount_rub) FILTER (WHERE amount_rub > 0), 0) AS DECIMAL(38,2)) AS credit_rub,
+       CAST(coalesce(sum(-amount_rub) FILTER (WHERE amount_rub < 0), 0) AS DECIMAL(38,2)) AS debit_rub,
+       CAST(coalesce(sum(amount_rub), 0) AS DECIMAL(38,2)) AS net_rub
+FROM fact GROUP BY ALL""",
+
+    "jdbc_branch_roundtrip": "SELECT * FROM branches",
+
+    "nightly_incremental_load": _with(POSTINGS_LATEST) + """
+SELECT account_id, currency, CAST(date_trunc('month', booked_at) AS DATE) AS month, count(*) AS postings,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS net_amount
+FROM p GROUP BY ALL""",
+
+    "profile_postings_exact": " UNION ALL ".join(
+        f"""SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS nulls,
+       count(DISTINCT {c}) AS distinct_values, CAST(min({c}) AS VARCHAR) AS min_value, CAST(max({c}) AS VARCHAR) AS max_value
+FROM postings""" for c in POSTINGS_COLS.split(", ")),
+
+    "referential_orphans_report": " UNION ALL ".join(
+        f"""SELECT '{name}' AS relationship, count(*) AS child_rows,
+       count(*) FILTER (WHERE k NOT IN (SELECT k FROM ({parent}) WHERE k IS NOT NULL)) AS orphan_rows,
+       count(DISTINCT k) FILTER (WHERE k NOT IN (SELECT k FROM ({parent}) WHERE k IS NOT NULL)) AS orphan_keys
+FROM ({child}) WHERE k IS NOT NULL""" for name, child, parent in [
+            ("postings.account_id -> account_feed.account_id", "SELECT account_id AS k FROM postings",
+             "SELECT account_id AS k FROM account_feed"),
+            ("postings.reversal_of -> postings.posting_id", "SELECT reversal_of AS k FROM postings",
+             "SELECT posting_id AS k FROM postings"),
+            ("account_holders.account_id -> account_feed.account_id", "SELECT account_id AS k FROM account_holders",
+             "SELECT account_id AS k FROM account_feed"),
+            ("account_holders.party_ref -> party_feed.party_ref", "SELECT party_ref AS k FROM account_holders",
+             "SELECT party_ref AS k FROM party_feed WHERE source_system = 'CBS'"),
+            ("account_feed.party_ref -> party_feed.party_ref", "SELECT party_ref AS k FROM account_feed",
+             "SELECT party_ref AS k FROM party_feed WHERE source_system = 'CBS'"),
+            ("account_feed.branch_code -> branches.branch_code", "SELECT upper(trim(branch_code)) AS k FROM account_feed",
+             "SELECT upper(trim(branch_code)) AS k FROM branches"),
+            ("party_feed.branch_code -> branches.branch_code", "SELECT upper(trim(branch_code)) AS k FROM party_feed",
+             "SELECT upper(trim(branch_code)) AS k FROM branches"),
+            ("loan_events.party_ref -> party_feed.party_ref", "SELECT party_ref AS k FROM loan_events",
+             "SELECT party_ref AS k FROM party_feed WHERE source_system = 'CRM'"),
+            ("offers.party_ref -> party_feed.party_ref", "SELECT party_ref AS k FROM offers",
+             "SELECT party_ref AS k FROM party_feed WHERE source_system = 'CRM'"),
+        ]),
+
+    "quarantine_party_rows": _with(PARTY_CHANGES) + """,
+x AS (
+  SELECT change_id, source_system, party_ref, list_sort(list_filter([
+    CASE WHEN NULLIF(trim(tax_id), '') IS NULL THEN 'missing_tax_id' END,
+    CASE WHEN NULLIF(trim(birth_date), '') IS NOT NULL AND NOT coalesce(
+         (regexp_full_match(trim(birth_date), '\\d{4}-\\d{2}-\\d{2}') AND try_strptime(trim(birth_date), '%Y-%m-%d') IS NOT NULL)
+      OR (regexp_full_match(trim(birth_date), '\\d{2}\\.\\d{2}\\.\\d{4}') AND try_strptime(trim(birth_date), '%d.%m.%Y') IS NOT NULL), false)
+         THEN 'bad_birth_date' END,
+    CASE WHEN NULLIF(trim(monthly_income), '') IS NOT NULL AND NOT regexp_full_match(
+         replace(regexp_replace(regexp_replace(monthly_income, '\\s', '', 'g'), 'руб\\.?$', ''), ',', '.'), '[+-]?(\\d+\\.?\\d*|\\.\\d+)')
+         THEN 'bad_income' END,
+    CASE WHEN NULLIF(upper(trim(segment_code)), '') IS NOT NULL AND (source_system, upper(trim(segment_code))) NOT IN
+         (SELECT source_system, source_code FROM code_map WHERE code_domain = 'segment') THEN 'unknown_segment' END,
+    CASE WHEN NULLIF(upper(trim(branch_code)), '') IS NOT NULL AND upper(trim(branch_code)) NOT IN
+         (SELECT branch_code FROM branches) THEN 'unknown_branch' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM pch)
+SELECT * FROM x WHERE len(reasons) > 0""",
+
+    "normalize_party_entities": _with(PARTY_CORE) + """,
+live AS (SELECT * FROM pcore WHERE op <> 'D'),
+per AS (SELECT 'person' AS entity, tax_id AS key_value, 'birth_date' AS attribute,
+               list_sort(list_distinct(list(strftime(birth_date, '%Y-%m-%d')))) AS vals
+        FROM live WHERE tax_id IS NOT NULL AND birth_date IS NOT NULL GROUP BY tax_id),
+rec AS (SELECT 'record' AS entity, source_system || ':' || party_ref AS key_value, 'tax_id' AS attribute,
+               list_sort(list_distinct(list(tax_id))) AS vals
+        FROM live WHERE tax_id IS NOT NULL GROUP BY source_system, party_ref)
+SELECT entity, key_value, attribute, CAST(len(vals) AS BIGINT) AS n_values, vals FROM (SELECT * FROM per UNION ALL SELECT * FROM rec)
+WHERE len(vals) > 1""",
+
+    "cross_system_party_mismatch": _with(PARTY_CURRENT) + """,
+f AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY tax_id, source_system ORDER BY changed_at DESC, party_ref) AS rn
+        FROM pcur WHERE tax_id IS NOT NULL) WHERE rn = 1),
+b AS (SELECT a.tax_id, a.full_name AS crm_name, c.full_name AS cbs_name, a.birth_date AS crm_birth, c.birth_date AS cbs_birth,
+             a.email AS crm_email, c.email AS cbs_email, a.phone AS crm_phone, c.phone AS cbs_phone
+      FROM f a JOIN f c ON a.tax_id = c.tax_id AND a.source_system = 'CRM' AND c.source_system = 'CBS')
+SELECT tax_id, 'full_name' AS attribute, crm_name AS crm_value, cbs_name AS cbs_value FROM b
+  WHERE replace(lower(crm_name), 'ё', 'е') <> replace(lower(cbs_name), 'ё', 'е')
+UNION ALL SELECT tax_id, 'birth_date', strftime(crm_birth, '%Y-%m-%d'), strftime(cbs_birth, '%Y-%m-%d') FROM b
+  WHERE crm_birth <> cbs_birth
+UNION ALL SELECT tax_id, 'email', crm_email, cbs_email FROM b WHERE lower(crm_email) <> lower(cbs_email)
+UNION ALL SELECT tax_id, 'phone', crm_phone, cbs_phone FROM b WHERE crm_phone <> cbs_phone""",
+
+    "build_party_dimension": _with(PARTY_CURRENT) + """,
+o AS (SELECT *, row_number() OVER (PARTITION BY tax_id ORDER BY CASE WHEN source_system = 'CBS' THEN 0 ELSE 1 END,
+                                   changed_at DESC, party_ref) AS k
+      FROM pcur WHERE tax_id IS NOT NULL),
+i AS (SELECT tax_id,
+        arg_min(full_name, k) FILTER (WHERE full_name IS NOT NULL) AS full_name,
+        arg_min(birth_date, k) FILTER (WHERE birth_date IS NOT NULL) AS birth_date,
+        arg_min(segment, k) FILTER (WHERE segment IS NOT NULL) AS segment,
+        arg_min(city, k) FILTER (WHERE city IS NOT NULL) AS city,
+        arg_min(party_ref, k) FILTER (WHERE source_system = 'CBS') AS cbs_ref,
+        arg_min(party_ref, k) FILTER (WHERE source_system = 'CRM') AS crm_ref
+      FROM o GROUP BY tax_id)
+SELECT CAST(row_number() OVER (ORDER BY tax_id) AS BIGINT) AS party_key, * FROM i
+UNION ALL SELECT -1, NULL, NULL, NULL, NULL, NULL, NULL, NULL""",
+
+    "party_portfolio_summary": _with(FLAT_ACCOUNTS, RATE_POINTS, PARTY_CURRENT) + """,
+bal AS (SELECT account_id, ledger_balance FROM (
+          SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY balance_date DESC, reported_at DESC) AS rn
+          FROM balances WHERE balance_date <= DATE '2024-12-31') WHERE rn = 1),
+yr AS (SELECT currency, arg_max(rate, rate_date) AS rate FROM r WHERE rate_date <= DATE '2024-12-31' GROUP BY 1),
+a AS (SELECT flat.owner_ref, flat.product_family,
+             CAST(round(bal.ledger_balance * CASE WHEN flat.currency = 'RUB' THEN 1 ELSE yr.rate END, 2) AS DECIMAL(38,2)) AS rub
+      FROM flat LEFT JOIN bal USING (account_id) LEFT JOIN yr ON yr.currency = flat.currency
+      WHERE flat.status <> 'CLOSED'),
+g AS (SELECT owner_ref, count(*) AS accounts,
+             coalesce(list_sort(list_distinct(list(product_family) FILTER (WHERE product_family IS NOT NULL))), []) AS families,
+             CAST(coalesce(sum(rub), 0) AS DECIMAL(38,2)) AS balance_rub FROM a GROUP BY 1)
+SELECT g.owner_ref, c.tax_id, g.accounts, g.families, g.balance_rub
+FROM g LEFT JOIN (SELECT party_ref, tax_id FROM pcur WHERE source_system = 'CBS') c ON c.party_ref = g.owner_ref""",
+})
