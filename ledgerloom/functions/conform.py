@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters counted as white space when trimming and collapsing: ASCII
 # white space plus the no-break space that office software inserts.
@@ -97,7 +98,7 @@ def birth_date_is_bad(c) -> Column:
     return blank_to_null(raw).isNotNull() & parse_flexible_date(raw).isNull()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC composition, vectorized over Arrow batches.
 

@@ -22,7 +22,8 @@ from ledgerloom.plans.postings import POSTING_COLUMNS
 from ledgerloom.sources.increments import extract_increment
 
 TURNOVER_COLUMNS = ["account_id", "currency", "month", "postings", "net_amount"]
-TURNOVER_MEASURES = {"postings": F.count(F.lit(1)), "net_amount": F.sum("amount").cast("decimal(38,2)")}
+def turnover_measures() -> dict:
+    return {"postings": F.count(F.lit(1)), "net_amount": F.sum("amount").cast("decimal(38,2)")}
 
 
 def latest_postings(spark: SparkSession, root: str) -> LatestTable:
@@ -62,7 +63,7 @@ class NightlyLoad:
         n = batch.count()
         if n:
             staged = self.postings.merge(batch, f"{self.root}/_stage")
-            restate(self.spark, self.turnover_path, staged, "month", ["account_id", "currency"], TURNOVER_MEASURES)
+            restate(self.spark, self.turnover_path, staged, "month", ["account_id", "currency"], turnover_measures())
         batch.unpersist()
         if commit:
             self._commit(run_time)

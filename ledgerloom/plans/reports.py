@@ -12,7 +12,9 @@ from ledgerloom.operators.tuning import profile_table
 from ledgerloom.operators.windows import running_total
 from ledgerloom.plans.postings import POSTING_COLUMNS, conform_posting_codes, dedupe_postings
 
-ZERO = F.lit(0).cast("decimal(38,2)")
+def zero() -> F.Column:
+    """A decimal(38,2) zero, the value of a sum over nothing."""
+    return F.lit(0).cast("decimal(38,2)")
 
 
 def check_posting_constraints(postings: DataFrame, account_feed: DataFrame) -> DataFrame:
@@ -193,8 +195,8 @@ def monthly_account_snapshot(postings: DataFrame, last_month: str) -> DataFrame:
                              {"postings": F.count(F.lit(1)), "flow": F.sum("amount")}, {"closing": "flow"})
     return snap.select("account_id", "currency", "month",
                        F.coalesce("postings", F.lit(0)).cast("bigint").alias("postings"),
-                       F.coalesce(F.col("flow").cast("decimal(38,2)"), ZERO).alias("flow"),
-                       F.coalesce(F.col("closing").cast("decimal(38,2)"), ZERO).alias("closing"))
+                       F.coalesce(F.col("flow").cast("decimal(38,2)"), zero()).alias("flow"),
+                       F.coalesce(F.col("closing").cast("decimal(38,2)"), zero()).alias("closing"))
 
 
 def account_open_cohorts(current_accounts: DataFrame, postings: DataFrame, first_day: str, last_month: str) -> DataFrame:
@@ -229,7 +231,7 @@ def party_portfolio_summary(current_accounts: DataFrame, year_end_balances: Data
     j = j.withColumn("_rub", round_money(F.col("ledger_balance") * rate))
     per = j.groupBy("owner_ref").agg(
         F.count(F.lit(1)).alias("accounts"), F.array_sort(F.collect_set("product_family")).alias("families"),
-        F.coalesce(F.sum("_rub"), ZERO).cast("decimal(38,2)").alias("balance_rub"))
+        F.coalesce(F.sum("_rub"), zero()).cast("decimal(38,2)").alias("balance_rub"))
     tax = owner_tax_ids.select(F.col("party_ref").alias("owner_ref"), "tax_id")
     return per.join(tax, "owner_ref", "left").select("owner_ref", "tax_id", "accounts", "families", "balance_rub")
 

@@ -96,13 +96,15 @@ def build_daily_balance_snapshot(spark: SparkSession, base_dir: str, warehouse:
 
 AGG_GRAIN = ["region_name", "product_family", "channel", "month"]
 AGG_COLUMNS = AGG_GRAIN + ["postings", "rub_count", "rub_sum", "rub_min", "rub_max"]
-AGG_MEASURES = {
-    "postings": ("count", F.lit(1)),
-    "rub_count": ("count", F.col("amount_rub")),
-    "rub_sum": ("sum", F.col("amount_rub")),
-    "rub_min": ("min", F.col("amount_rub")),
-    "rub_max": ("max", F.col("amount_rub")),
-}
+def agg_measures() -> dict:
+    """The stored, mergeable measures of the turnover aggregate."""
+    return {
+        "postings": ("count", F.lit(1)),
+        "rub_count": ("count", F.col("amount_rub")),
+        "rub_sum": ("sum", F.col("amount_rub")),
+        "rub_min": ("min", F.col("amount_rub")),
+        "rub_max": ("max", F.col("amount_rub")),
+    }
 
 
 def _finish_agg(agg: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def _finish_agg(agg: DataFrame) -> DataFrame:
 
 def turnover_aggregate(fact: DataFrame) -> DataFrame:
     """Mergeable summary of the posting fact at region, family, channel and month grain."""
-    return _finish_agg(build_aggregate(fact, AGG_GRAIN, AGG_MEASURES))
+    return _finish_agg(build_aggregate(fact, AGG_GRAIN, agg_measures()))
 
 
 def build_turnover_aggregate(spark: SparkSession, base_dir: str, warehouse: str) -> DataFrame:

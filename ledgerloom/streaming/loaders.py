@@ -41,7 +41,8 @@ def _run(query_builder, available_now: bool = True):
 
 # ------------------------------------------------------------------ postings
 
-DAILY_MEASURES = {"postings": F.count(F.lit(1)), "net_amount": F.sum("amount").cast("decimal(38,2)")}
+def daily_measures() -> dict:
+    return {"postings": F.count(F.lit(1)), "net_amount": F.sum("amount").cast("decimal(38,2)")}
 DAILY_COLUMNS = ["account_id", "currency", "booked_date", "postings", "net_amount"]
 
 
@@ -63,7 +64,7 @@ def stream_postings(spark: SparkSession, source: str, root: str, checkpoint: str
         if daily_turnover:
             staged = staged.withColumn("booked_date", F.to_date("booked_at"))
             restate(spark, f"{root}/daily_turnover", staged, "month", ["account_id", "currency", "booked_date"],
-                    DAILY_MEASURES)
+                    daily_measures())
 
     stream = feed_stream(spark, source, POSTINGS, files_per_batch)
     _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
