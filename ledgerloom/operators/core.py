@@ -60,15 +60,16 @@ def map_codes(df: DataFrame, code: Column, code_map: DataFrame, *, system: Colum
     """Look a conformed source code up in a code map (left join; misses give NULL).
 
     The map is reduced to one row per (system, domain, code) first, so the
-    lookup never repeats a row.  Code maps are reference data of bounded
-    size, so the lookup side is broadcast.
+    lookup never repeats a row.  The reduced map is small; Spark broadcasts
+    it when its size (from statistics, or measured at run time by adaptive
+    execution) is under the broadcast threshold.
     """
     m = (code_map.filter(F.col("code_domain") == domain)
          .groupBy(F.col("source_system").alias("_m_sys"), F.col("source_code").alias("_m_code"))
          .agg(F.min("target_code").alias("_target"), F.min("target_name").alias("_target_name")))
     sys_col = F.lit(system) if isinstance(system, str) else system
     keyed = df.withColumn("_map_sys", sys_col).withColumn("_map_code", code)
-    joined = keyed.join(F.broadcast(m), (F.col("_map_sys") == F.col("_m_sys")) & (F.col("_map_code") == F.col("_m_code")), "left")
+    joined = keyed.join(m, (F.col("_map_sys") == F.col("_m_sys")) & (F.col("_map_code") == F.col("_m_code")), "left")
     joined = joined.withColumn(out_col, F.col("_target"))
     if name_col:
         joined = joined.withColumn(name_col, F.col("_target_name"))

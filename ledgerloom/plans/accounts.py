@@ -75,14 +75,17 @@ def flatten_account_dimension(account_feed: DataFrame, code_map: DataFrame, bran
     """Current account dimension, flattened with product and branch attributes.
 
     Lookups are left joins on tables reduced to one row per code, so no
-    account is dropped or repeated.
+    account is dropped or repeated.  Spark broadcasts the small lookup
+    sides when their size, checked from statistics or at run time by
+    adaptive execution, is under the broadcast threshold, and sort-merge
+    joins them otherwise.
     """
     cur = current_rows(distinct_changes(account_feed))
     cur = cur.select("account_id", F.col("party_ref").alias("owner_ref"), clean_code("product_code").alias("product_code"),
                      clean_currency("currency").alias("currency"), "status", clean_code("branch_code").alias("branch_code"),
                      "opened_on")
-    out = cur.join(F.broadcast(product_lookup(code_map)), "product_code", "left")
-    out = out.join(F.broadcast(branch_lookup(branches)), "branch_code", "left")
+    out = cur.join(product_lookup(code_map), "product_code", "left")
+    out = out.join(branch_lookup(branches), "branch_code", "left")
     return out.select("account_id", "owner_ref", "product_code", "product_family", "product_name", "currency", "status",
                       "branch_code", "branch_name", "branch_city", "region_name", "opened_on")
 
@@ -116,14 +119,14 @@ def account_version_attributes(account_feed: DataFrame, code_map: DataFrame, bra
                                core: DataFrame | None = None) -> DataFrame:
     """All account versions with product and branch attributes (no surrogate keys yet).
 
-    Branch attributes come from reference data of bounded size (the branch
-    tree), so that lookup is broadcast.
+    Branch attributes come from the small branch lookup, which adaptive
+    execution broadcasts once its measured size is under the threshold.
     """
     if core is None:
         core = account_core(account_feed, code_map)
     v = versions_from_core(core, carry=True)
     b = branch_lookup(branches).select("branch_code", "branch_name", "region_name")
-    return v.join(F.broadcast(b), "branch_code", "left")
+    return v.join(b, "branch_code", "left")
 
 
 def account_dimension(account_feed: DataFrame, code_map: DataFrame, branches: DataFrame,

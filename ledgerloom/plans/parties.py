@@ -85,7 +85,8 @@ def quarantine_party_rows(feed: DataFrame, code_map: DataFrame, branches: DataFr
     Returns ``(accepted, quarantined)``; both keep every source column, and
     quarantined rows add ``reasons``, the sorted distinct list of broken
     rules.  The two lookups (valid segment codes per system, branch codes)
-    are reference data and are broadcast.
+    are small reference tables; Spark broadcasts them after checking their
+    size.
     """
     ch = distinct_changes(feed)
     segs = (code_map.filter(F.col("code_domain") == "segment")
@@ -93,8 +94,8 @@ def quarantine_party_rows(feed: DataFrame, code_map: DataFrame, branches: DataFr
             .withColumn("_seg_ok", F.lit(True)))
     brs = branches.select(F.col("branch_code").alias("_b_code")).distinct().withColumn("_br_ok", F.lit(True))
     x = ch.withColumn("_seg", clean_code("segment_code")).withColumn("_br", clean_code("branch_code"))
-    x = x.join(F.broadcast(segs), (F.col("source_system") == F.col("_s_sys")) & (F.col("_seg") == F.col("_s_code")), "left")
-    x = x.join(F.broadcast(brs), F.col("_br") == F.col("_b_code"), "left")
+    x = x.join(segs, (F.col("source_system") == F.col("_s_sys")) & (F.col("_seg") == F.col("_s_code")), "left")
+    x = x.join(brs, F.col("_br") == F.col("_b_code"), "left")
     checks = [
         ("missing_tax_id", blank_to_null("tax_id").isNull()),
         ("bad_birth_date", birth_date_is_bad("birth_date")),

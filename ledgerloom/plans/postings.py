@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.conform import clean_code, round_money
 from ledgerloom.operators.core import latest, map_codes
-from ledgerloom.util import broadcast_if_small
 
 POSTING_COLUMNS = ["posting_id", "account_id", "booked_at", "value_date", "amount", "currency", "txn_code",
                    "channel", "counterparty", "narrative", "reversal_of", "batch_id", "loaded_at"]
@@ -63,16 +62,17 @@ def attach_rates(df: DataFrame, currency: str, day: str, fx_rates: DataFrame) ->
     RUB has rate 1 and NULL rate_date.  A day after a currency's newest rate
     uses that rate; a day before its first rate gets NULL.  The as-of join
     becomes an equi-join on (currency, clamped day) against the daily rate
-    table, which is reference data of checked size and is broadcast.
+    table, whose size is bounded by currencies x calendar days; adaptive
+    execution broadcasts it after measuring it, and falls back to a
+    sort-merge join beyond the threshold.
     """
     daily = rate_by_day(fx_rates)
     newest = rate_points(fx_rates).groupBy("currency").agg(F.max("rate_date").alias("_newest"))
     daily = daily.join(newest, "currency").select(
         F.col("currency").alias("_fx_cur"), F.col("day").alias("_fx_day"),
         F.col("rate_date").alias("_fx_rate_date"), F.col("rate").alias("_fx_rate"), "_newest")
-    small = broadcast_if_small(daily, 5_000_000)
-    # The newest rate date per currency: one row per currency.
-    newest_b = F.broadcast(newest.select(F.col("currency").alias("_n_cur"), F.col("_newest").alias("_n_newest")))
+    small = daily
+    newest_b = newest.select(F.col("currency").alias("_n_cur"), F.col("_newest").alias("_n_newest"))
     keyed = df.join(newest_b, df[currency] == F.col("_n_cur"), "left").withColumn(
         "_fx_lookup", F.least(F.col(day), F.col("_n_newest")))
     joined = keyed.join(small.drop("_newest"), (F.col(currency) == F.col("_fx_cur")) & (F.col("_fx_lookup") == F.col("_fx_day")), "left")

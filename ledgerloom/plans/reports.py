@@ -226,7 +226,7 @@ def party_portfolio_summary(current_accounts: DataFrame, year_end_balances: Data
     acc = current_accounts.filter(F.col("status") != "CLOSED")
     bal = year_end_balances.select("account_id", "ledger_balance")
     rates = year_end_rates.select(F.col("currency").alias("_rc"), F.col("rate").alias("_rate"))
-    j = acc.join(bal, "account_id", "left").join(F.broadcast(rates), F.col("currency") == F.col("_rc"), "left")
+    j = acc.join(bal, "account_id", "left").join(rates, F.col("currency") == F.col("_rc"), "left")
     rate = F.when(F.col("currency") == "RUB", F.lit(1).cast("decimal(18,6)")).otherwise(F.col("_rate"))
     j = j.withColumn("_rub", round_money(F.col("ledger_balance") * rate))
     per = j.groupBy("owner_ref").agg(

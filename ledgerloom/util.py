@@ -5,24 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 log = logging.getLogger("ledgerloom")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it holds at most ``max_rows`` rows.
-
-    Used for reference-data lookups whose size does not grow with the facts;
-    beyond the bound the join falls back to a shuffle join chosen by Spark.
-    """
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    log.warning("lookup of %d rows exceeds broadcast bound %d; using a shuffle join", n, max_rows)
-    return df
-
-
 _MEMO: dict = {}
 
 
