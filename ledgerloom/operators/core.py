@@ -68,12 +68,11 @@ def map_codes(df: DataFrame, code: Column, code_map: DataFrame, *, system: Colum
          .groupBy(F.col("source_system").alias("_m_sys"), F.col("source_code").alias("_m_code"))
          .agg(F.min("target_code").alias("_target"), F.min("target_name").alias("_target_name")))
     sys_col = F.lit(system) if isinstance(system, str) else system
-    keyed = df.withColumn("_map_sys", sys_col).withColumn("_map_code", code)
+    keyed = df.select("*", sys_col.alias("_map_sys"), code.alias("_map_code"))
     joined = keyed.join(m, (F.col("_map_sys") == F.col("_m_sys")) & (F.col("_map_code") == F.col("_m_code")), "left")
-    joined = joined.withColumn(out_col, F.col("_target"))
-    if name_col:
-        joined = joined.withColumn(name_col, F.col("_target_name"))
-    return joined.drop("_map_sys", "_map_code", "_m_sys", "_m_code", "_target", "_target_name")
+    keep = [F.col(c) for c in df.columns if c not in (out_col, name_col)]
+    extra = [F.col("_target").alias(out_col)] + ([F.col("_target_name").alias(name_col)] if name_col else [])
+    return joined.select(*keep, *extra)
 
 
 def deduplicate(df: DataFrame, key, order_by: Sequence[Column]) -> DataFrame:

@@ -151,29 +151,27 @@ def scd2(changes: DataFrame, key: Sequence[str] | str, tracked: Sequence[str], t
     """
     keys = [key] if isinstance(key, str) else list(key)
     w_tie = Window.partitionBy(*keys, ts).orderBy(F.col(seq).desc())
-    ch = changes.withColumn("_r", F.row_number().over(w_tie)).filter("_r = 1").drop("_r")
-    is_del = (F.col(op_col) == "D") if op_col else F.lit(False)
-    ch = ch.withColumn("_del", F.coalesce(is_del, F.lit(False)))
+    is_del = F.coalesce(F.col(op_col) == "D", F.lit(False)) if op_col else F.lit(False)
+    ch = changes.select("*", F.row_number().over(w_tie).alias("_r"), is_del.alias("_del")).filter("_r = 1")
     w = Window.partitionBy(*keys).orderBy(ts)
     prev_changed = F.lit(False)
     for c in tracked:
         prev_changed = prev_changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
     prev_del = F.lag("_del").over(w)
-    starts = (~F.col("_del")) & (prev_del.isNull() | prev_del | prev_changed)
-    ch = ch.withColumn("_start", starts)
+    ch = ch.select("*", ((~F.col("_del")) & (prev_del.isNull() | prev_del | prev_changed)).alias("_start"))
     # Group every change with the version it belongs to: a running count of starts.
-    ch = ch.withColumn("_grp", F.sum(F.col("_start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    ch = ch.select("*", F.sum(F.col("_start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_grp"))
     events = ch.filter(F.col("_start") | F.col("_del"))
-    events = events.withColumn("valid_to", F.lead(ts).over(w))
+    events = events.select("*", F.lead(ts).over(w).alias("valid_to"))
     versions = events.filter("_start").select(*keys, "_grp", *tracked, F.col(ts).alias("valid_from"), "valid_to")
     if carry:
         last = (ch.filter(~F.col("_del")).groupBy(*keys, "_grp")
                 .agg(F.max_by(F.struct(*carry), F.struct(F.col(ts), F.col(seq))).alias("_c")))
         versions = versions.join(last, keys + ["_grp"], "left").select(versions["*"], *[F.col("_c." + c).alias(c) for c in carry])
     wv = Window.partitionBy(*keys).orderBy("valid_from")
-    versions = versions.withColumn("version", F.row_number().over(wv).cast("int"))
-    versions = versions.withColumn("is_current", F.col("valid_to").isNull())
-    return versions.drop("_grp")
+    return versions.select(*[c for c in versions.columns if c != "_grp"],
+                           F.row_number().over(wv).cast("int").alias("version"),
+                           F.col("valid_to").isNull().alias("is_current"))
 
 
 def scd3(changes: DataFrame, key: Sequence[str] | str, tracked: str, order_by: Sequence[str],

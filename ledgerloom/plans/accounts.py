@@ -25,10 +25,9 @@ def distinct_changes(feed: DataFrame) -> DataFrame:
 
 def account_core(account_feed: DataFrame, code_map: DataFrame) -> DataFrame:
     """Conformed account change history, one row per distinct change_id."""
-    ch = distinct_changes(account_feed)
-    ch = (ch.withColumn("product_code", clean_code("product_code"))
-          .withColumn("branch_code", clean_code("branch_code"))
-          .withColumn("currency", clean_currency("currency")))
+    ch = distinct_changes(account_feed).withColumns({
+        "product_code": clean_code("product_code"), "branch_code": clean_code("branch_code"),
+        "currency": clean_currency("currency")})
     ch = map_codes(ch, F.col("product_code"), code_map, system="CBS", domain="product", out_col="product_family")
     return ch.select("change_id", "account_id", "op", "changed_at", "extracted_at", "party_ref", "product_code",
                      "product_family", "currency", "branch_code", "status", "opened_on", "closed_on", "credit_limit",
@@ -163,7 +162,7 @@ def posting_fact(postings: DataFrame, code_map: DataFrame, fx_rates: DataFrame,
     p = dedupe_postings(postings)
     p = conform_posting_codes(p, code_map)
     p = attach_rates(p, "currency", "booked_date", fx_rates)
-    p = p.withColumn("amount_rub", to_rub()).withColumn("date_key", date_key("booked_at")).withColumn("month", month_start("booked_at"))
+    p = p.withColumns({"amount_rub": to_rub(), "date_key": date_key("booked_at"), "month": month_start("booked_at")})
     out = version_in_force(p, versions, take)
     if "account_key" in take:
         out = out.withColumn("account_key", F.coalesce(F.col("account_key"), F.lit(UNKNOWN_KEY)).cast("bigint"))

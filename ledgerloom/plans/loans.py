@@ -3,12 +3,12 @@ and campaign offers with their conversion into applications."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.conform import month_start
 from ledgerloom.functions.time import hours_between
-from ledgerloom.operators.facts import accumulating_snapshot, coverage_gaps
+from ledgerloom.operators.facts import accumulating_snapshot
 
 # Workflow milestones: snapshot column -> stage code.
 MILESTONES = {
@@ -84,16 +84,35 @@ def application_starts(events: DataFrame) -> DataFrame:
             .select("application_id", F.col("f.event_ts").alias("started_at"), "f.party_ref", "f.product_code"))
 
 
+OFFER_COLUMNS = ["offer_id", "campaign_code", "party_ref", "product_code", "channel", "offered_at", "expires_on"]
+
+
 def offers_without_application(offers: DataFrame, events: DataFrame) -> DataFrame:
     """Offers not followed, between sending and the end of the expiry day, by an application
-    of the same party and product (a factless coverage query: left anti join)."""
+    of the same party and product (a factless coverage query).
+
+    Instead of pairing every offer with every application of its party
+    and product, offers and application starts are merged into one
+    time line per (party, product); a window gives each offer the first
+    application start at or after it, and the offer is a gap when that
+    start is missing or after its expiry day.  Work stays linear in the
+    rows of a key however many offers and applications it has.
+    """
     apps = application_starts(events).select(
-        F.col("party_ref").alias("_p"), F.col("product_code").alias("_pc"), "started_at")
-    cond = ((offers["party_ref"] == apps["_p"]) & (offers["product_code"] == apps["_pc"])
-            & (apps["started_at"] >= offers["offered_at"])
-            & (apps["started_at"] < F.date_add(offers["expires_on"], 1).cast("timestamp_ntz")))
-    return coverage_gaps(offers, apps, cond).select(
-        "offer_id", "campaign_code", "party_ref", "product_code", "channel", "offered_at", "expires_on")
+        "party_ref", "product_code", F.col("started_at").alias("_t"), F.lit(1).alias("_kind"),
+        F.col("started_at").alias("_start"))
+    offs = offers.select(*OFFER_COLUMNS, F.col("offered_at").alias("_t"), F.lit(0).alias("_kind"),
+                         F.lit(None).cast("timestamp_ntz").alias("_start"))
+    line = offs.unionByName(apps, allowMissingColumns=True)
+    # Walk the time line backwards with a running minimum (a growing frame is
+    # computed incrementally).  At the same instant applications come first,
+    # so one starting exactly when the offer is sent counts.
+    after = (Window.partitionBy("party_ref", "product_code")
+             .orderBy(F.col("_t").desc(), F.col("_kind").desc())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    nxt = line.select("*", F.min("_start").over(after).alias("_next")).filter(F.col("_kind") == 0)
+    gap = F.col("_next").isNull() | (F.col("_next") >= F.date_add("expires_on", 1).cast("timestamp_ntz"))
+    return nxt.filter(gap).select(*OFFER_COLUMNS)
 
 
 def offer_response_rates(offers: DataFrame, events: DataFrame) -> DataFrame:

@@ -28,10 +28,9 @@ def conform_posting_codes(postings: DataFrame, code_map: DataFrame) -> DataFrame
     are looked up in the code map (CBS system); blanks and unmapped codes
     give NULL.
     """
-    out = postings.withColumn("booked_date", F.to_date("booked_at")).withColumn("currency", F.upper(F.trim("currency")))
-    out = map_codes(out, clean_code(F.col("channel")), code_map, system="CBS", domain="channel", out_col="_channel")
-    out = map_codes(out, clean_code(F.col("txn_code")), code_map, system="CBS", domain="txn", out_col="txn_category")
-    return out.withColumn("channel", F.col("_channel")).drop("_channel")
+    out = postings.withColumns({"booked_date": F.to_date("booked_at"), "currency": F.upper(F.trim("currency"))})
+    out = map_codes(out, clean_code(F.col("channel")), code_map, system="CBS", domain="channel", out_col="channel")
+    return map_codes(out, clean_code(F.col("txn_code")), code_map, system="CBS", domain="txn", out_col="txn_category")
 
 
 def rate_points(fx_rates: DataFrame) -> DataFrame:
@@ -68,18 +67,16 @@ def attach_rates(df: DataFrame, currency: str, day: str, fx_rates: DataFrame) ->
     """
     daily = rate_by_day(fx_rates)
     newest = rate_points(fx_rates).groupBy("currency").agg(F.max("rate_date").alias("_newest"))
-    daily = daily.join(newest, "currency").select(
-        F.col("currency").alias("_fx_cur"), F.col("day").alias("_fx_day"),
-        F.col("rate_date").alias("_fx_rate_date"), F.col("rate").alias("_fx_rate"), "_newest")
-    small = daily
-    newest_b = newest.select(F.col("currency").alias("_n_cur"), F.col("_newest").alias("_n_newest"))
-    keyed = df.join(newest_b, df[currency] == F.col("_n_cur"), "left").withColumn(
-        "_fx_lookup", F.least(F.col(day), F.col("_n_newest")))
-    joined = keyed.join(small.drop("_newest"), (F.col(currency) == F.col("_fx_cur")) & (F.col("_fx_lookup") == F.col("_fx_day")), "left")
+    daily = daily.select(F.col("currency").alias("_fx_cur"), F.col("day").alias("_fx_day"),
+                         F.col("rate_date").alias("_fx_rate_date"), F.col("rate").alias("_fx_rate"))
+    newest = newest.select(F.col("currency").alias("_n_cur"), F.col("_newest").alias("_n_newest"))
+    keyed = df.join(newest, df[currency] == F.col("_n_cur"), "left")
+    lookup_day = F.least(F.col(day), F.col("_n_newest"))
+    joined = keyed.join(daily, (F.col(currency) == F.col("_fx_cur")) & (lookup_day == F.col("_fx_day")), "left")
     is_rub = F.col(currency) == "RUB"
-    return (joined.withColumn("rate_date", F.when(is_rub, F.lit(None).cast("date")).otherwise(F.col("_fx_rate_date")))
-            .withColumn("rate", F.when(is_rub, F.lit(1).cast("decimal(18,6)")).otherwise(F.col("_fx_rate")))
-            .drop("_n_cur", "_n_newest", "_fx_lookup", "_fx_cur", "_fx_day", "_fx_rate_date", "_fx_rate"))
+    return joined.select(*[F.col(c) for c in df.columns if c not in ("rate_date", "rate")],
+                         F.when(is_rub, F.lit(None).cast("date")).otherwise(F.col("_fx_rate_date")).alias("rate_date"),
+                         F.when(is_rub, F.lit(1).cast("decimal(18,6)")).otherwise(F.col("_fx_rate")).alias("rate"))
 
 
 def to_rub(amount: str = "amount", rate: str = "rate"):
