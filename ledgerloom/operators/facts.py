@@ -30,20 +30,43 @@ def transaction_fact(df: DataFrame, dims: Sequence[tuple[DataFrame, str, str, st
 
 def lookup_as_of(facts: DataFrame, versions: DataFrame, key: str, ts: str,
                  valid_from: str = "valid_from", valid_to: str = "valid_to",
-                 take: Sequence[str] = (), key_col: str | None = None) -> DataFrame:
+                 take: Sequence[str] = (), key_col: str | None = None, by_month: bool = True) -> DataFrame:
     """Attach the version in force at each fact's time: ``valid_from <= ts < valid_to``.
 
-    An open ``valid_to`` (NULL) counts as infinite.  The join always carries
-    the equality on ``key``, so each fact is compared only with the versions
-    of its own member; since versions of a member never overlap, no fact is
-    repeated, and a fact without a version keeps NULL attributes (and key -1
-    when ``key_col`` is given).  A hot member's facts form a skewed join
-    partition, which adaptive execution splits.
+    An open ``valid_to`` (NULL) counts as infinite.  Versions of a member
+    never overlap, so no fact is repeated, and a fact without a version
+    keeps NULL attributes (and key -1 when ``key_col`` is given).
+
+    With ``by_month`` the interval join is bucketed: each version is
+    exploded over the calendar months it covers (open versions up to the
+    latest month any version starts or ends in, a dimension-sized scalar),
+    and facts join on (member, month) - a fact after that month looks in
+    the last month.  A member with a huge share of the facts (a settlement
+    account) is thereby spread over one join key per month instead of one
+    partition, and each fact is compared only with the one or two versions
+    covering its month.  Without ``by_month`` the join key is the member
+    alone, and adaptive execution splits skewed partitions.
     """
-    v = versions.select(F.col(key).alias("_vk"), F.col(valid_from).alias("_vf"), F.col(valid_to).alias("_vt"),
-                        *[F.col(c).alias("_v_" + c) for c in take])
-    cond = ((facts[key] == v["_vk"]) & (facts[ts] >= v["_vf"]) & (v["_vt"].isNull() | (facts[ts] < v["_vt"])))
-    out = facts.join(v, cond, "left").select(facts["*"], *[F.col("_v_" + c).alias(c) for c in take])
+    cols = [F.col(key).alias("_vk"), F.col(valid_from).alias("_vf"), F.col(valid_to).alias("_vt"),
+            *[F.col(c).alias("_v_" + c) for c in take]]
+    if by_month:
+        def month(c):
+            return F.trunc(F.to_date(c), "month")
+        horizon = versions.agg(F.max(month(F.coalesce(F.col(valid_to), F.col(valid_from))))).first()[0]
+        if horizon is None:
+            out = facts.select("*", *[F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in take])
+            return out.withColumn(key_col, F.lit(UNKNOWN_KEY).cast("bigint")) if key_col in take else out
+        last = F.lit(horizon).cast("date")
+        v = versions.select(*cols, F.explode(F.sequence(
+            month(F.col(valid_from)), month(F.coalesce(F.col(valid_to), last)), F.expr("interval 1 month"))).alias("_vb"))
+        f = facts.select("*", F.least(month(F.col(ts)), last).alias("_fb"))
+        cond = (f[key] == v["_vk"]) & (f["_fb"] == v["_vb"])
+    else:
+        v = versions.select(*cols)
+        f = facts
+        cond = f[key] == v["_vk"]
+    cond = cond & (f[ts] >= v["_vf"]) & (v["_vt"].isNull() | (f[ts] < v["_vt"]))
+    out = f.join(v, cond, "left").select(*[f[c] for c in facts.columns], *[F.col("_v_" + c).alias(c) for c in take])
     if key_col and key_col in take:
         out = out.withColumn(key_col, F.coalesce(F.col(key_col), F.lit(UNKNOWN_KEY)).cast("bigint"))
     return out
