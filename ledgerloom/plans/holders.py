@@ -63,3 +63,32 @@ def household_groups(holders: DataFrame) -> DataFrame:
                 .groupBy("household_id").agg(F.count(F.lit(1)).alias("accounts")))
     return comp.join(members, "household_id").join(accounts, "household_id").select(
         "party_ref", "household_id", "members", "accounts")
+
+
+def holder_turnover_allocation(postings: DataFrame, fx_rates: DataFrame, holders: DataFrame) -> DataFrame:
+    """Monthly net turnover in roubles of each account, spread over its holders at month end.
+
+    The holders are the owners and joint holders in force on the month's
+    last day, weighted as in the account holder bridge (shares when all
+    are known and their total is positive, else equal).  Each account-month
+    is allocated exactly to the kopeck by largest remainder, so customer
+    figures add up to account figures.  Months without holders in force
+    give no rows.
+    """
+    from ledgerloom.functions.conform import month_start
+    from ledgerloom.plans.postings import attach_rates, dedupe_postings, to_rub
+    p = dedupe_postings(postings).withColumn("booked_date", F.to_date("booked_at"))
+    p = attach_rates(p, "currency", "booked_date", fx_rates).withColumn("amount_rub", to_rub())
+    turnover = (p.groupBy("account_id", month_start("booked_at").alias("month"))
+                .agg(F.sum("amount_rub").cast("decimal(18,2)").alias("net_rub"))
+                .filter(F.col("net_rub").isNotNull()))
+    h = holders.filter(F.col("holder_role").isin(MEMBER_ROLES))
+    month_end = F.last_day("month")
+    live = (turnover.select("account_id", "month").join(h, "account_id")
+            .filter((F.col("valid_from") <= month_end) & (F.col("valid_to").isNull() | (F.col("valid_to") > month_end)))
+            .groupBy("account_id", "month", "party_ref").agg(F.max("share_pct").alias("share_pct"))
+            .withColumn("acct_month", F.struct("account_id", "month")))
+    b = bridge(live, "acct_month", "party_ref", "share_pct")
+    lines = b.join(turnover, ["account_id", "month"])
+    out = allocate(lines, "acct_month", "net_rub", "_num", "_den", [F.col("party_ref")], out_col="allocated_rub")
+    return out.select("account_id", "month", "party_ref", "weight", "net_rub", "allocated_rub")

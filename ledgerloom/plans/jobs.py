@@ -305,6 +305,12 @@ def allocate_balance_to_holders(spark: SparkSession, base_dir: str, day: str = Y
     return holders.allocate_balance_to_holders(t.balances, t.account_holders, day)
 
 
+def holder_turnover_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly rouble turnover of each account allocated to its holders at month end."""
+    t = Tables(spark, base_dir)
+    return holders.holder_turnover_allocation(t.postings, t.fx_rates, t.account_holders)
+
+
 def household_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Households of parties holding accounts together."""
     return holders.household_groups(Tables(spark, base_dir).account_holders)
@@ -367,6 +373,11 @@ def scd1_party_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     return parties.scd1_party_contacts(Tables(spark, base_dir).party_feed, "2024-01-01 00:00:00", "2025-01-01 00:00:00")
 
 
+def party_segment_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type 2 history of each party record's segment."""
+    return parties.party_segment_history(_party_core(Tables(spark, base_dir)))
+
+
 def scd3_party_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current and previous segment of each party record."""
     return parties.scd3_party_segment(_party_core(Tables(spark, base_dir)))

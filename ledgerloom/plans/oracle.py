@@ -890,3 +890,43 @@ g AS (SELECT owner_ref, count(*) AS accounts,
 SELECT g.owner_ref, c.tax_id, g.accounts, g.families, g.balance_rub
 FROM g LEFT JOIN (SELECT party_ref, tax_id FROM pcur WHERE source_system = 'CBS') c ON c.party_ref = g.owner_ref""",
 })
+
+ORACLE_SQL.update({
+    "party_segment_history": _with(PARTY_CORE) + """,
+t AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY source_system, party_ref, changed_at ORDER BY change_id DESC) AS rn
+        FROM pcore) WHERE rn = 1),
+l AS (SELECT *, lag(op) OVER w AS prev_op, lag(segment) OVER w AS prev_seg, row_number() OVER w AS k
+      FROM t WINDOW w AS (PARTITION BY source_system, party_ref ORDER BY changed_at)),
+e AS (SELECT *, op <> 'D' AND (k = 1 OR prev_op = 'D' OR segment IS DISTINCT FROM prev_seg) AS is_start FROM l),
+ev AS (SELECT *, lead(changed_at) OVER (PARTITION BY source_system, party_ref ORDER BY changed_at) AS next_event
+       FROM e WHERE is_start OR op = 'D')
+SELECT source_system, party_ref,
+       CAST(row_number() OVER (PARTITION BY source_system, party_ref ORDER BY changed_at) AS INTEGER) AS version,
+       segment, changed_at AS valid_from, next_event AS valid_to, next_event IS NULL AS is_current
+FROM ev WHERE is_start""",
+
+    "holder_turnover_allocation": _with(POSTINGS_RUB) + """,
+tov AS (SELECT account_id, CAST(date_trunc('month', booked_at) AS DATE) AS month,
+               CAST(sum(amount_rub) AS DECIMAL(18,2)) AS net_rub FROM prub GROUP BY ALL HAVING sum(amount_rub) IS NOT NULL),
+h AS (SELECT tov.account_id, tov.month, ah.party_ref, max(ah.share_pct) AS share_pct
+      FROM tov JOIN account_holders ah ON ah.account_id = tov.account_id
+      WHERE ah.holder_role IN ('OWNER', 'JOINT') AND ah.valid_from <= last_day(tov.month)
+        AND (ah.valid_to IS NULL OR ah.valid_to > last_day(tov.month))
+      GROUP BY ALL),
+a AS (SELECT account_id, month, count(*) AS members, count(share_pct) AS known, sum(share_pct) AS total FROM h GROUP BY ALL),
+w AS (SELECT h.account_id, h.month, h.party_ref,
+             CASE WHEN a.known = a.members AND a.total > 0 THEN CAST(h.share_pct AS DOUBLE) / CAST(a.total AS DOUBLE)
+                  ELSE 1.0 / a.members END AS weight,
+             CASE WHEN a.known = a.members AND a.total > 0 THEN CAST(h.share_pct * 100 AS HUGEINT) ELSE 1 END AS num,
+             CASE WHEN a.known = a.members AND a.total > 0 THEN CAST(a.total * 100 AS HUGEINT) ELSE a.members END AS den
+      FROM h JOIN a USING (account_id, month)),
+c AS (SELECT w.*, tov.net_rub, CAST(abs(tov.net_rub) * 100 AS HUGEINT) AS cents FROM w JOIN tov USING (account_id, month)),
+b AS (SELECT *, (cents * num) // den AS base, (cents * num) % den AS rem FROM c),
+e AS (SELECT *, cents - sum(base) OVER (PARTITION BY account_id, month) AS leftover,
+             row_number() OVER (PARTITION BY account_id, month ORDER BY rem DESC, party_ref) AS rk FROM b)
+SELECT account_id, month, party_ref, weight, net_rub,
+       CAST(CASE WHEN net_rub < 0 THEN -1 ELSE 1 END * (base + CASE WHEN rk <= leftover THEN 1 ELSE 0 END)
+            / 100.0 AS DECIMAL(18,2)) AS allocated_rub
+FROM e""",
+})

@@ -15,7 +15,7 @@ from ledgerloom.functions.conform import (
 )
 from ledgerloom.functions.time import epoch_micros
 from ledgerloom.operators.core import latest, map_codes, normalize, state_as_of
-from ledgerloom.operators.dimensions import UNKNOWN_KEY, band, dense_keys, mini_dimension, scd1, scd3
+from ledgerloom.operators.dimensions import UNKNOWN_KEY, band, dense_keys, mini_dimension, scd1, scd2, scd3
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.sources.publish import publish
 from ledgerloom.util import log
@@ -273,3 +273,14 @@ def party_key_map(core: DataFrame, dim: DataFrame) -> DataFrame:
     return out.select(*RECORD, F.coalesce("party_key", F.lit(UNKNOWN_KEY)).cast("bigint").alias("party_key"))
 
 
+
+
+def party_segment_history(core: DataFrame) -> DataFrame:
+    """Type 2 history of each party record's conformed segment.
+
+    One version per run of equal segments (NULL equal to NULL) in change
+    order; a deleted record's version ends at the delete, and a record
+    inserted again starts a new version.
+    """
+    v = scd2(core, RECORD, ["segment"], "changed_at", "change_id", op_col="op")
+    return v.select(*RECORD, "version", "segment", "valid_from", "valid_to", "is_current")
