@@ -30,7 +30,8 @@ def transaction_fact(df: DataFrame, dims: Sequence[tuple[DataFrame, str, str, st
 
 def lookup_as_of(facts: DataFrame, versions: DataFrame, key: str, ts: str,
                  valid_from: str = "valid_from", valid_to: str = "valid_to",
-                 take: Sequence[str] = (), key_col: str | None = None, by_month: bool = True) -> DataFrame:
+                 take: Sequence[str] = (), key_col: str | None = None, by_month: bool = True,
+                 horizon=None) -> DataFrame:
     """Attach the version in force at each fact's time: ``valid_from <= ts < valid_to``.
 
     An open ``valid_to`` (NULL) counts as infinite.  Versions of a member
@@ -45,14 +46,17 @@ def lookup_as_of(facts: DataFrame, versions: DataFrame, key: str, ts: str,
     account) is thereby spread over one join key per month instead of one
     partition, and each fact is compared only with the one or two versions
     covering its month.  Without ``by_month`` the join key is the member
-    alone, and adaptive execution splits skewed partitions.
+    alone, and adaptive execution splits skewed partitions.  ``horizon``
+    (a date no earlier than the month of any version bound) saves the scan
+    that otherwise finds it.
     """
     cols = [F.col(key).alias("_vk"), F.col(valid_from).alias("_vf"), F.col(valid_to).alias("_vt"),
             *[F.col(c).alias("_v_" + c) for c in take]]
     if by_month:
         def month(c):
             return F.trunc(F.to_date(c), "month")
-        horizon = versions.agg(F.max(month(F.coalesce(F.col(valid_to), F.col(valid_from))))).first()[0]
+        if horizon is None:
+            horizon = versions.agg(F.max(month(F.coalesce(F.col(valid_to), F.col(valid_from))))).first()[0]
         if horizon is None:
             out = facts.select("*", *[F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in take])
             return out.withColumn(key_col, F.lit(UNKNOWN_KEY).cast("bigint")) if key_col in take else out

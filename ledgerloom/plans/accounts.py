@@ -143,9 +143,17 @@ def account_dimension(account_feed: DataFrame, code_map: DataFrame, branches: Da
     return dim.unionByName(unknown, allowMissingColumns=True).select(*ACCOUNT_DIM_COLUMNS)
 
 
-def version_in_force(postings: DataFrame, versions: DataFrame, take: list[str]) -> DataFrame:
+def change_horizon(account_feed: DataFrame):
+    """The latest month in which any account change happened: every version starts or ends by then.
+
+    A single-column maximum over the feed, far cheaper than building the versions.
+    """
+    return account_feed.agg(F.max(F.trunc(F.to_date("changed_at"), "month"))).first()[0]
+
+
+def version_in_force(postings: DataFrame, versions: DataFrame, take: list[str], horizon=None) -> DataFrame:
     """Attach to each posting the attributes of the account version in force at booking time."""
-    return lookup_as_of(postings, versions, "account_id", "booked_at", take=take)
+    return lookup_as_of(postings, versions, "account_id", "booked_at", take=take, horizon=horizon)
 
 
 FACT_COLUMNS = ["posting_id", "account_key", "date_key", "booked_at", "currency", "amount", "amount_rub", "channel",
@@ -153,7 +161,7 @@ FACT_COLUMNS = ["posting_id", "account_key", "date_key", "booked_at", "currency"
 
 
 def posting_fact(postings: DataFrame, code_map: DataFrame, fx_rates: DataFrame, versions: DataFrame,
-                 take: list[str]) -> DataFrame:
+                 take: list[str], horizon=None) -> DataFrame:
     """The posting transaction fact with the requested version attributes.
 
     One row per distinct posting_id; ``take`` lists version columns to carry
@@ -163,7 +171,7 @@ def posting_fact(postings: DataFrame, code_map: DataFrame, fx_rates: DataFrame,
     p = conform_posting_codes(p, code_map)
     p = attach_rates(p, "currency", "booked_date", fx_rates)
     p = p.withColumns({"amount_rub": to_rub(), "date_key": date_key("booked_at"), "month": month_start("booked_at")})
-    out = version_in_force(p, versions, take)
+    out = version_in_force(p, versions, take, horizon)
     if "account_key" in take:
         out = out.withColumn("account_key", F.coalesce(F.col("account_key"), F.lit(UNKNOWN_KEY)).cast("bigint"))
     return out
@@ -178,4 +186,4 @@ def fact_with_regions(postings: DataFrame, account_feed: DataFrame, code_map: Da
     a posting without a version (key -1) gets NULL attributes.
     """
     v = account_version_attributes(account_feed, code_map, branches).withColumn("dim_account_id", F.col("account_id"))
-    return posting_fact(postings, code_map, fx_rates, v, list(take) + ["dim_account_id"])
+    return posting_fact(postings, code_map, fx_rates, v, list(take) + ["dim_account_id"], change_horizon(account_feed))

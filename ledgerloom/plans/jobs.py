@@ -219,7 +219,8 @@ def account_flag_junk_dimension(spark: SparkSession, base_dir: str) -> DataFrame
 def posting_account_version_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each posting with the account version in force when booked."""
     t = Tables(spark, base_dir)
-    return account_history.posting_account_version_lookup(t.postings, accounts.account_versions(t.account_feed))
+    return account_history.posting_account_version_lookup(t.postings, accounts.account_versions(t.account_feed),
+                                                          accounts.change_horizon(t.account_feed))
 
 
 def posting_transaction_fact(spark: SparkSession, base_dir: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
