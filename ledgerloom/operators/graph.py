@@ -25,8 +25,29 @@ def _keep(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def connected_components(memberships: DataFrame, node: str = "node", group: str = "group",
-                         max_rounds: int = 500) -> DataFrame:
+def _settle_labels(labels: DataFrame, offers) -> DataFrame:
+    """Lower the labels of ``n, label`` until every component carries its least node.
+
+    ``offers(labels)`` returns the least label each node hears from its
+    neighbours (``n, heard``).  In every round a node also passes a lower
+    label on to the node that its old label names, and then takes over its
+    label's own label.  Both shortcuts together make the number of rounds
+    grow with the logarithm of the longest chain, not with its length.
+    """
+    while True:
+        heard = (labels.join(offers(labels), "n", "left")
+                 .select("n", "label", F.least("label", "heard").alias("low")))
+        passed_on = heard.filter("low < label").select(F.col("label").alias("n"), F.lit(None).cast(heard.schema["label"].dataType).alias("label"), "low")
+        lowered = heard.unionByName(passed_on).groupBy("n").agg(F.max("label").alias("old"), F.min("low").alias("label"))
+        lowered = _cut(lowered)
+        roots = lowered.select(F.col("n").alias("label"), F.col("label").alias("root"))
+        jumped = _cut(lowered.join(roots, "label").select("n", F.col("root").alias("label"), (F.col("root") < F.col("old")).alias("moved")))
+        labels = jumped.drop("moved")
+        if jumped.filter("moved").isEmpty():
+            return labels
+
+
+def connected_components(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
     """Label nodes by the connected component of a node–group membership graph.
 
     Two nodes are linked when they share a group (a tax number, an e-mail,
@@ -37,26 +58,34 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
     component is its least node id.  Returns ``node, component``; nodes
     without groups are their own component.
     """
-    spark = memberships.sparkSession
-    checkpoint_root(spark)
-    edges = (memberships.select(F.col(node).alias("n"), F.col(group).alias("g"))
-             .filter(F.col("g").isNotNull()).distinct().checkpoint(eager=True))
-    labels = memberships.select(F.col(node).alias("n")).distinct().select("n", F.col("n").alias("label"))
-    labels = _cut(labels)
-    for rnd in range(1, max_rounds + 1):
-        group_label = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        via_groups = edges.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("gl"))
-        new = (labels.join(via_groups, "n", "left")
-               .select("n", F.least(F.col("label"), F.coalesce(F.col("gl"), F.col("label"))).alias("label"),
-                       F.coalesce(F.col("gl") < F.col("label"), F.lit(False)).alias("_chg")))
-        new = _cut(new)
-        changed = new.filter("_chg").limit(1).count()
-        labels = new.drop("_chg")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    checkpoint_root(memberships.sparkSession)
+    edges = _cut(memberships.select(F.col(node).alias("n"), F.col(group).alias("g"))
+                 .filter(F.col("g").isNotNull()).distinct())
+    labels = _cut(memberships.select(F.col(node).alias("n")).distinct().select("n", F.col("n").alias("label")))
+
+    def offers(current: DataFrame) -> DataFrame:
+        least = edges.join(current, "n").groupBy("g").agg(F.min("label").alias("least"))
+        return edges.join(least, "g").groupBy("n").agg(F.min("least").alias("heard"))
+
+    return _settle_labels(labels, offers).select(F.col("n").alias(node), F.col("label").alias("component"))
+
+
+def linked_components(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
+    """Label the nodes of a table of links by their connected component.
+
+    Returns ``node, component`` (the component's least node) for every node
+    that has a link.
+    """
+    checkpoint_root(links.sparkSession)
+    both = links.select(F.col(left).alias("n"), F.col(right).alias("m"))
+    both = _cut(both.unionByName(both.select(F.col("m").alias("n"), F.col("n").alias("m"))).distinct())
+    labels = both.groupBy("n").agg(F.min("m").alias("m")).select("n", F.least("n", "m").alias("label"))
+
+    def offers(current: DataFrame) -> DataFrame:
+        return (both.join(current.select(F.col("n").alias("m"), "label"), "m")
+                .groupBy("n").agg(F.min("label").alias("heard")))
+
+    return _settle_labels(_cut(labels), offers).select(F.col("n").alias("node"), F.col("label").alias("component"))
 
 
 def hierarchy_closure(tree: DataFrame, node: str, parent: str, max_rounds: int = 64) -> DataFrame:
