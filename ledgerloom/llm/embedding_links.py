@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.shingles import spanning_roots
 from ledgerloom.llm.storage import stored
 from ledgerloom.operators.graph import linked_components
 
@@ -116,19 +117,6 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Least linked row of each row, over any number of links."""
-    root = np.arange(n)
-    while True:
-        low = root.copy()
-        np.minimum.at(low, a, root[b])
-        np.minimum.at(low, b, root[a])
-        low = low[low]
-        if (low == root).all():
-            return root
-        root = low
-
-
 def _links(threshold: float, collisions: int):
     """Verified links within an end of a projection, summed per vector."""
     window = _window(threshold)
@@ -167,7 +155,7 @@ def _links(threshold: float, collisions: int):
             a, b = np.concatenate(found, axis=1)
             count = np.bincount(a, minlength=n) + np.bincount(b, minlength=n)
             linked = np.flatnonzero(count)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(count[linked]), pa.array(ids[_roots(n, a, b)[linked]])],
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(count[linked]), pa.array(ids[spanning_roots(n, a, b)[linked]])],
                                              names=["vec_id", "n_links", "root"])
     return run
 

@@ -13,9 +13,11 @@ document that shares fewer groups with other documents than this cannot have
 a partner and leaves early, however common some of its passages are.  No
 link is lost.
 
-Copies of one set are a single node throughout.  Inside a large group of
-near copies each document is first compared with one member; only members
-of different components that still share a group go through the tree.
+Copies of one set are a single node throughout.  The remaining points are
+packed into leaf pages of the tree.  Pages that share a group are compared by
+their upper corners, and the sets of the surviving page pairs exactly, page
+against page.  Only links that join two components leave a task, so a large
+group of near copies never becomes a table of pairs.
 """
 
 from __future__ import annotations
@@ -27,12 +29,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.shingles import HASH_BITS, mix, shingle_sets, text_slices
+from ledgerloom.llm.shingles import HASH_BITS, mix, shingle_sets, spanning_roots, text_slices
 from ledgerloom.llm.storage import stored
 from ledgerloom.operators.graph import linked_components
 
 AXES = 16
-PAGE = 64
+PAGE = 128
+PAGE_SHINGLES = 1 << 16
+COLUMNS = 1 << 14
 SINGLE_BELOW = 32
 _U = np.uint64
 
@@ -119,26 +123,47 @@ def _sets(width: int):
     return run
 
 
+def _common(x: list[bytes], y: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sizes of all intersections between the sets of two pages, and the sets' own sizes."""
+    sides = []
+    for page in (x, y):
+        sizes = np.array([len(s) // 8 for s in page], np.int64)
+        sides.append((sizes, np.frombuffer(b"".join(page), _U), np.repeat(np.arange(len(sizes)), sizes)))
+    (n_x, x, of_x), (n_y, y, of_y) = sides
+    both = np.intersect1d(x, y)
+    common = np.zeros((len(n_x), len(n_y)))
+    for k in range(0, len(both), COLUMNS):
+        part = both[k:k + COLUMNS]
+        marks = []
+        for values, owner, n in ((x, of_x, len(n_x)), (y, of_y, len(n_y))):
+            at = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            hit = part[at] == values
+            marks.append(np.zeros((n, len(part)), np.float32))
+            marks[-1][owner[hit], at[hit]] = 1
+        common += marks[0] @ marks[1].T
+    return common, n_x, n_y
+
+
 def _linked(percent: int):
-    """Keep the pairs whose exact intersection reaches the threshold."""
+    """Links between two pages of sets whose exact intersections reach the threshold; one per further member of a group."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b, left, right = batch.columns
-            keep = []
-            for x, y in zip(left, right):
-                x, y = np.frombuffer(x.as_buffer(), _U), np.frombuffer(y.as_buffer(), _U)
-                both = np.concatenate([x, y])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for row in range(len(batch)):
+                left_nodes, left, right_nodes, right = (c[row].as_py() for c in batch.columns)
+                common, n_x, n_y = _common(left, right)
+                i, j = np.nonzero(common * (100 + percent) >= percent * (n_x[:, None] + n_y[None, :]))
+                nodes, at = np.unique(np.array(left_nodes + right_nodes, np.int64), return_inverse=True)
+                i, j = at[:len(left)][i], at[len(left):][j]
+                root = spanning_roots(len(nodes), i, j)
+                tied = np.flatnonzero(root != np.arange(len(nodes)))
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[root[tied]]), pa.array(nodes[tied])], names=["a", "b"])
     return run
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+def _verify(pairs: DataFrame, pages: DataFrame, percent: int) -> DataFrame:
+    left = pages.select(F.col("page").alias("a"), F.col("nodes").alias("left_nodes"), F.col("sets").alias("left"))
+    right = pages.select(F.col("page").alias("b"), F.col("nodes").alias("right_nodes"), F.col("sets").alias("right"))
+    return (pairs.join(left, "a").join(right, "b").select("left_nodes", "left", "right_nodes", "right")
             .mapInArrow(_linked(percent), "a long, b long"))
 
 
@@ -148,24 +173,34 @@ def _may_link(counts_a: Column, counts_b: Column, size_a: Column, size_b: Column
     return bound * (100 + percent) >= (size_a + size_b) * percent
 
 
-def _tree_candidates(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a group and whose points leave room for a link.
+def _leaf_pages(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pack the points into leaf pages of bounded size: ``page, n, corner, nodes, sets``.
 
-    Leaf pages hold up to ``PAGE`` points of one component; pages are
-    compared by their upper corners before any of their points are.
+    Documents that share most groups with the same one lie side by side.
     """
-    points = members.join(sets.select("node", "n", "counts"), "node")
-    order = Window.partitionBy("key", "component").orderBy("n", "node")
-    points = points.withColumn("page", F.floor((F.row_number().over(order) - 1) / PAGE))
-    pages = (points.groupBy("key", "component", "page")
-             .agg(F.min("n").alias("n"), F.array(*[F.max(F.col("counts")[k]) for k in range(AXES)]).alias("corner"),
-                  F.collect_list(F.struct("node", "n", "counts")).alias("points")))
-    a, b = pages.alias("a"), pages.alias("b")
-    near = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
-                  & _may_link(F.col("a.corner"), F.col("b.corner"), F.col("a.n"), F.col("b.n"), percent))
-    pairs = (near.select(F.explode("a.points").alias("x"), F.col("b.points").alias("ys"))
-             .select("x", F.explode(F.filter("ys", lambda y: _may_link(F.col("x.counts"), y["counts"], F.col("x.n"), y["n"], percent))).alias("y")))
-    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    leaders = members.groupBy("key").agg(F.min("node").alias("leader"))
+    near = (members.join(leaders, "key").groupBy("node", "leader").count()
+            .groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
+    above = near.select(F.col("node").alias("leader"), F.col("leader").alias("first"))
+    placed = sets.join(near.join(above, "leader", "left").select("node", F.coalesce("first", "leader").alias("first")), "node")
+    filled = F.sum(F.col("n") + PAGE_SHINGLES // PAGE).over(Window.partitionBy("first").orderBy("n", "node"))
+    return (placed.withColumn("page", F.xxhash64("first", F.floor(filled / PAGE_SHINGLES)))
+            .groupBy("page").agg(F.min("n").alias("n"), F.array(*[F.max(F.col("counts")[k]) for k in range(AXES)]).alias("corner"),
+                                 F.collect_list(F.struct("node", "shingles")).alias("points"))
+            .select("page", "n", "corner", F.col("points.node").alias("nodes"), F.col("points.shingles").alias("sets")))
+
+
+def _near_pages(members: DataFrame, pages: DataFrame, percent: int) -> DataFrame:
+    """Pairs of pages that share a group and whose upper corners leave room for a link."""
+    of = pages.select("page", F.explode("nodes").alias("node"))
+    held = members.join(of, "node").select("key", "page").distinct()
+    pairs = (held.select("key", F.col("page").alias("a")).join(held.select("key", F.col("page").alias("b")), "key")
+             .filter("a < b").select("a", "b").distinct())
+    left = pages.select(F.col("page").alias("a"), F.col("n").alias("n_a"), F.col("corner").alias("corner_a"))
+    right = pages.select(F.col("page").alias("b"), F.col("n").alias("n_b"), F.col("corner").alias("corner_b"))
+    near = (pairs.join(left, "a").join(right, "b")
+            .filter(_may_link(F.col("corner_a"), F.col("corner_b"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
+    return near.unionByName(pages.filter(F.size("nodes") > 1).select(F.col("page").alias("a"), F.col("page").alias("b")))
 
 
 def ngram_jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -183,34 +218,24 @@ def ngram_jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_
     without an id takes part in no group and gets a NULL component.
     """
     named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = stored(named.mapInArrow(_signatures(width, percent), _SIGNATURE), "ngram-signatures")
-    documents = found.filter("level >= -1").select("doc_id", "n", "node")
+    found = named.mapInArrow(_signatures(width, percent), _SIGNATURE)
+    documents = stored(found.filter("level >= -1").select("doc_id", "n", "node"), "ngram-documents")
     single = (found.filter("n > 0 and doc_id is not null")
               .withColumn("level", F.when(F.col("level") < -1, -2 - F.col("level")).otherwise(F.col("level")))
               .dropDuplicates(["node", "level"]))
     keys = single.select("doc_id", "node", "level", "shared_least", F.explode("keys").alias("key"))
-    shared = (keys.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("key")))
-              .filter("holders > 1").drop("holders"))
-    # A linked pair agrees in at least ``shared_least`` groups of either document.
-    shared = stored(shared, "ngram-shared")
-    able = (shared.groupBy("node", "level").agg(F.count(F.lit(1)).alias("agreeing"), F.max("shared_least").alias("least"),
-                                                F.min("doc_id").alias("doc_id")).filter("agreeing >= least"))
-    members = stored(shared.join(able.select("node", "level"), ["node", "level"]).select("node", "key"), "ngram-members")
-    sets = stored(named.join(able.select("doc_id").distinct(), "doc_id").select("text")
+    shared = stored(keys.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("holders > 1"), "ngram-shared")
+
+    # A linked pair agrees in at least ``shared_least`` groups of either document.  So both have a common one
+    # even among their rarest, if only ``shared_least - 1`` of the groups they share with others are left out.
+    own = Window.partitionBy("node", "level")
+    able = (shared.withColumn("spare", F.count(F.lit(1)).over(own) - F.greatest("shared_least", F.lit(1)))
+            .withColumn("rank", F.row_number().over(own.orderBy("holders", "key"))).filter("rank <= spare + 1"))
+    members = stored(able.select("doc_id", "node", "key"), "ngram-members")
+    sets = stored(named.join(members.select("doc_id").distinct(), "doc_id").select("text")
                   .mapInArrow(_sets(width), _SETS).dropDuplicates(["node"]), "ngram-sets")
-
-    leaders = members.groupBy("key").agg(F.min("node").alias("leader"))
-    first = (members.join(leaders, "key").filter("node != leader").groupBy("node", "leader").count()
-             .groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
-    links = stored(_verify(first.select(F.col("leader").alias("a"), F.col("node").alias("b")), sets, percent), "ngram-links")
-    grouped = linked_components(links)
-
-    placed = members.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    candidates = _tree_candidates(placed.join(mixed.select("key"), "key"), sets, percent)
-    more = stored(_verify(candidates, sets, percent), "ngram-more-links")
-    if not more.isEmpty():
-        grouped = linked_components(links.unionByName(more))
+    pages = stored(_leaf_pages(members, sets), "ngram-pages")
+    grouped = linked_components(stored(_verify(_near_pages(members, pages, percent), pages, percent), "ngram-links"))
 
     placed = (documents.join(grouped, "node", "left")
               .withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "node"))))

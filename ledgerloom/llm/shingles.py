@@ -131,3 +131,16 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> ShingleSe
         packed = packed[np.concatenate([[True], packed[1:] != packed[:-1]])]
     owner = (packed >> _U(HASH_BITS)).astype(np.int64)
     return ShingleSets(owner, packed & _U((1 << HASH_BITS) - 1), np.bincount(owner, minlength=n_texts))
+
+
+def spanning_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Least linked row of each row, over any number of links."""
+    root = np.arange(n)
+    while True:
+        low = root.copy()
+        np.minimum.at(low, a, root[b])
+        np.minimum.at(low, b, root[a])
+        low = low[low]
+        if (low == root).all():
+            return root
+        root = low
