@@ -82,6 +82,8 @@ class WordEncoder:
 
     def word_ids(self, chunk: str) -> list[int]:
         """Ids of one chunk, control strings included."""
+        if len(self.words) > WORD_MEMORY:
+            self.words = {}
         if any(c in chunk for c in self.control):
             return self.tokenizer.encode(chunk, add_special_tokens=False).ids
         return self._chunk(chunk)

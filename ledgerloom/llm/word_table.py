@@ -2,8 +2,8 @@
 
 Texts are cut into blocks.  A block is its distinct words plus, for every word
 of its texts, the word's position in that list.  The distinct words of all
-blocks meet by word, so that each is encoded once, and their ids return to
-the blocks by position.  Ids are those of
+blocks meet in shares, dealt by the words' hashes, so that each word is
+encoded once.  Their ids return to the blocks by position.  Ids are those of
 ``Tokenizer.encode(text, add_special_tokens=False)``.
 """
 
@@ -22,20 +22,25 @@ from tokenizers import Tokenizer
 from ledgerloom.llm.shingles import mix, text_slices, word_spans
 from ledgerloom.llm.tokens import broadcast_definition, worker_encoder
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
+SHARES = 512
 _U = np.uint64
-_WORDS = "block long, position int, word string"
+_WORDS = "block long, share int, words binary, n_bytes long"
 _TEXTS = "block long, doc_ids binary, counts binary, positions binary, n_words long, n_texts long"
-_ENCODED = "block long, position int, ids binary"
+_ENCODED = "block long, share int, sizes binary, ids binary, n_words long, n_ids long"
 
 
 def _packed(values: np.ndarray) -> bytes:
     """Byte planes of integers, compressed: the high bytes are nearly always zero."""
+    if not len(values):
+        return b""
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
     return pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, kind: str, n: int) -> np.ndarray:
+    if not n:
+        return np.zeros(0, kind)
     size = np.dtype(kind).itemsize
     planes = np.frombuffer(pa.decompress(data, n * size, codec="zstd"), np.uint8)
     return np.ascontiguousarray(planes.reshape(size, n).T).reshape(-1).view(kind)
@@ -53,7 +58,7 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple]:
         texts = np.sum(mix(ids.astype(np.int64).view(_U)) * (mix(per_text.astype(_U)) | _U(1)), keepdims=True)
         identity = mix(in_order + texts + _U(len(ids)))[0]
         distinct, example, which = np.unique(every, return_index=True, return_inverse=True)
-        return int(identity.view(np.int64)), ids, per_text, which.astype(np.uint32), example, spans
+        return int(identity.view(np.int64)), ids, per_text, which.astype(np.uint32), distinct, example, spans
 
     for i, j, data, offsets in text_slices(batch.column(1)):
         words, starts, ends, first = word_spans(data, offsets)
@@ -69,22 +74,29 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each block in the order of their hashes, one row per share."""
     for batch in batches:
-        for identity, _, _, _, example, spans in _blocks(batch):
+        for identity, _, _, _, distinct, example, spans in _blocks(batch):
+            words = np.empty(len(distinct), object)
             base = 0
             for data, starts, ends in spans:
                 position = np.flatnonzero((example >= base) & (example < base + len(starts)))
                 at = example[position] - base
                 base += len(starts)
                 text = data.tobytes()
-                words = [text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-                yield pa.RecordBatch.from_arrays([pa.repeat(identity, len(at)), pa.array(position.astype(np.int32)), pa.array(words, pa.binary()).cast(pa.string())],
-                                                 names=["block", "position", "word"])
+                words[position] = [text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+            share = (distinct >> _U(32)) * _U(SHARES) >> _U(32)
+            cuts = np.searchsorted(share, np.arange(SHARES + 1))
+            rows = [(k, b"\n".join(words[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([identity] * len(rows), pa.int64()), pa.array([k for k, _ in rows], pa.int32()),
+                pa.array([pa.compress(w, codec="zstd", asbytes=True) for _, w in rows], pa.binary()), pa.array([len(w) for _, w in rows], pa.int64())],
+                names=["block", "share", "words", "n_bytes"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for identity, ids, counts, which, _, _ in _blocks(batch):
+        for identity, ids, counts, which, _, _, _ in _blocks(batch):
             yield pa.RecordBatch.from_pylist([{
                 "block": identity, "doc_ids": _packed(ids.astype(np.int64)), "counts": _packed(counts), "positions": _packed(which),
                 "n_words": len(which), "n_texts": len(ids)}],
@@ -93,34 +105,40 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _encode_words(definition: Broadcast):
-    """Encode rows sorted by word; equal words follow one another and are encoded once."""
+    """Encode the words of rows sorted by share; what a share has encoded serves all its rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(definition)
-        last, ids = None, b""
+        current, known = None, {}
         for batch in batches:
             out = []
-            for word in batch.column(2).to_pylist():
-                if word != last:
-                    last, ids = word, np.array(encoder.word_ids(word), "<u4").tobytes()
-                out.append(ids)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.binary())], names=["block", "position", "ids"])
+            for row in batch.to_pylist():
+                if row["share"] != current:
+                    current, known = row["share"], {}
+                words = pa.decompress(row["words"], row["n_bytes"], codec="zstd", asbytes=True).split(b"\n")
+                for word in words:
+                    if word not in known:
+                        known[word] = np.array(encoder.word_ids(word.decode()), "<u4").tobytes()
+                ids = [known[w] for w in words]
+                flat = np.frombuffer(b"".join(ids), "<u4")
+                sizes = np.fromiter(map(len, ids), np.uint32, len(ids)) // 4
+                out.append({"block": row["block"], "share": row["share"], "sizes": _packed(sizes), "ids": _packed(flat), "n_words": len(ids), "n_ids": len(flat)})
+            yield pa.RecordBatch.from_pylist(out, schema=pa.schema([("block", pa.int64()), ("share", pa.int32()), ("sizes", pa.binary()), ("ids", pa.binary()),
+                                                                    ("n_words", pa.int64()), ("n_ids", pa.int64())]))
     return run
 
 
 def _join_by_position(texts: pa.Table, words: pa.Table) -> pa.Table:
     """Put the ids of a block's words back in the order of its texts."""
-    position = words.column("position").to_numpy()
-    ids = words.column("ids").combine_chunks()
-    offsets = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset:ids.offset + len(ids) + 1] // 4 if len(ids) else np.zeros(1, np.int32)
-    pool = np.frombuffer(ids.buffers()[2] or b"", np.int32) if len(ids) else np.zeros(0, np.int32)
-    size = np.full(int(position.max(initial=-1)) + 1, -1, np.int64)
-    start = np.zeros(len(size), np.int64)
-    size[position], start[position] = np.diff(offsets), offsets[:-1]
+    # Blocks with the same contents share one identity, and each brings its words.
+    shares = sorted({row["share"]: row for row in words.to_pylist()}.items())
+    size = np.concatenate([np.zeros(0, np.int64), *(_unpacked(r["sizes"], "<u4", r["n_words"]) for _, r in shares)]).astype(np.int64)
+    pool = np.concatenate([np.zeros(0, np.uint32), *(_unpacked(r["ids"], "<u4", r["n_ids"]) for _, r in shares)]).view(np.int32)
+    start = np.cumsum(size) - size
     out = []
     for row in texts.to_pylist():
         which = _unpacked(row["positions"], "<u4", row["n_words"])
         counts = _unpacked(row["counts"], "<u4", row["n_texts"]).astype(np.int64)
-        if len(which) and (int(which.max()) >= len(size) or size[which].min() < 0):
+        if len(size) != int(which.max(initial=0)) + bool(len(which)):
             raise RuntimeError("a block lacks some of its words: its table was read in another order the second time")
         sizes = size[which]
         total = np.concatenate([[0], np.cumsum(sizes)])
@@ -139,7 +157,7 @@ def bpe_encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", tex
     """
     definition = broadcast_definition(docs.sparkSession, tokenizer_file)
     named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    words = named.mapInArrow(_distinct_words, _WORDS).repartition("word").sortWithinPartitions("word")
+    words = named.mapInArrow(_distinct_words, _WORDS).repartition("share").sortWithinPartitions("share")
     encoded = words.mapInArrow(_encode_words(definition), _ENCODED)
     texts = named.mapInArrow(_texts, _TEXTS)
     return (texts.groupBy("block").cogroup(encoded.groupBy("block"))
