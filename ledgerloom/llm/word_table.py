@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from ledgerloom.llm.shingles import mix, text_slices, word_spans
 from ledgerloom.llm.tokens import broadcast_definition, worker_encoder
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 SHARES = 512
 _U = np.uint64
 _WORDS = "block long, share int, words binary, n_bytes long"
