@@ -78,10 +78,11 @@ def semi_additive(snapshot: DataFrame, key: Sequence[str], period: Column, by: S
     period.  Balances are never summed over days.
     """
     per_key = snapshot.withColumn("_period", period)
-    if rule == "closing":
-        one = per_key.groupBy(*key, *by, "_period").agg(F.max_by(measure, time_col).alias("_v"))
-    elif rule == "average":
-        one = per_key.groupBy(*key, *by, "_period").agg(F.avg(measure).alias("_v"))
+    # A key that changes its attributes within a period counts once, under those of its last row.
+    value = {"closing": F.max_by(measure, time_col), "average": F.avg(measure)}.get(rule)
+    if value is not None:
+        last = F.max_by(F.struct(*by), time_col) if by else F.lit(None)
+        one = per_key.groupBy(*key, "_period").agg(value.alias("_v"), last.alias("_at")).select("_period", "_v", *[F.col("_at")[c].alias(c) for c in by])
     else:
         raise ValueError(rule)
     return one.groupBy("_period", *by).agg(F.count(F.lit(1)).alias("accounts"), F.sum("_v").alias(out_col))

@@ -52,20 +52,18 @@ def refresh_aggregate(agg: DataFrame, fact: DataFrame, touched: DataFrame, perio
 
 
 def optimize_layout(df: DataFrame, target: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (),
-                    files_per_partition: int = 1, buckets: int | None = None, table: str | None = None) -> None:
+                    buckets: int | None = None, table: str | None = None) -> None:
     """Rewrite a table compacted, partitioned and sorted (or bucketed); rows are unchanged.
 
-    Rows are clustered by the partition columns (one shuffle) so each output
-    partition folder gets ``files_per_partition`` large files, then sorted
-    within files by ``sort_by`` so Parquet min/max statistics let scans skip
+    Rows are clustered by the partition columns and range-partitioned by the
+    sort columns (one shuffle), so that a large partition becomes several
+    files with separate ranges, then sorted within files by ``sort_by`` so Parquet min/max statistics let scans skip
     row groups.  ``target`` must be a new location, never the path being read.
     """
     out = df
     if partition_by:
-        if files_per_partition > 1:
-            out = out.repartition(*[F.col(c) for c in partition_by], (F.abs(F.hash(*sort_by)) % files_per_partition) if sort_by else F.rand())
-        else:
-            out = out.repartition(*[F.col(c) for c in partition_by])
+        clustered = [F.col(c) for c in partition_by]
+        out = out.repartitionByRange(*clustered, *sort_by) if sort_by else out.hint("rebalance", *clustered)
     if sort_by or partition_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode("errorifexists")

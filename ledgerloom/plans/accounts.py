@@ -12,7 +12,6 @@ from ledgerloom.operators.dimensions import UNKNOWN_KEY, dense_keys, scd2
 from ledgerloom.operators.facts import lookup_as_of
 from ledgerloom.operators.graph import hierarchy_closure
 from ledgerloom.plans.postings import attach_rates, conform_posting_codes, dedupe_postings, to_rub
-from ledgerloom.util import memo_by_plan
 
 ACCOUNT_COMPARED = ["party_ref", "product_code", "currency", "branch_code", "status", "credit_limit", "rate_pct"]
 SCD2_TRACKED = ["status", "credit_limit", "branch_code"]
@@ -40,9 +39,8 @@ def current_rows(changes: DataFrame) -> DataFrame:
 
 
 def branch_closure(branches: DataFrame) -> DataFrame:
-    """Ancestor/descendant pairs of the branch tree (computed once per session and input)."""
-    return memo_by_plan(branches, "branch_closure",
-                        lambda b: hierarchy_closure(b, "branch_id", "parent_id").checkpoint(eager=True))
+    """Ancestor/descendant pairs of the branch tree."""
+    return hierarchy_closure(branches, "branch_id", "parent_id").checkpoint(eager=True)
 
 
 def branch_lookup(branches: DataFrame) -> DataFrame:

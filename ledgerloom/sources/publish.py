@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 MODES = {"append", "overwrite", "replace_partitions", "errorifexists"}
 
 
-def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists",
-            files_per_partition: int | None = None) -> None:
+def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write a Parquet table.
 
     ``mode``: ``append``; ``overwrite`` (full replacement);
@@ -22,14 +21,14 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: st
     present in the batch are replaced, others are untouched, and writing the
     same batch again changes nothing); ``errorifexists`` for a new location.
     With partition columns, rows are clustered by them first so each folder
-    receives few large files instead of one small file per task.
+    receives few large files instead of one small file per task; adaptive
+    execution splits a large partition over several tasks and files.
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}")
     out = df
     if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by]) if not files_per_partition else \
-            out.repartition(*[F.col(c) for c in partition_by], (F.abs(F.hash(*df.columns)) % files_per_partition))
+        out = out.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = out.write
     if mode == "replace_partitions":
         if not partition_by:

@@ -123,28 +123,32 @@ def read_loan_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_party_changes(spark: SparkSession, source: str, code_map: DataFrame, branches: DataFrame, core_path: str,
-                         quarantine_path: str, checkpoint: str, files_per_batch: int = 1,
-                         dedupe_delay: str = "30 days") -> None:
+                         quarantine_path: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Append conformed, deduplicated party changes to the core history as they arrive.
 
-    Repeated deliveries of a change are identical (same extraction time), so
-    ``dropDuplicates(change_id, extraction time)`` under a watermark on the
-    extraction time removes them with bounded state.  The core is written by
-    the exactly-once file sink, partitioned by extraction date; rows that
-    break the core's rules are also written, with reasons, to the
-    quarantine by a second query over the same feed.
+    Repeated deliveries of a change are identical and share their extraction
+    time.  Each batch appends only what its table does not hold yet, so late
+    and repeated deliveries, other batch sizes and restarts all lead to the
+    same history, however old a change is.  The core is partitioned by
+    extraction date, and only the batch's dates are looked up in it.  Rows
+    that break the core's rules also go to the quarantine, with reasons.
     """
-    raw = feed_stream(spark, source, PARTY_FEED, files_per_batch)
-    # Watermarks need a TIMESTAMP column; the feed's times have no zone.
-    timed = raw.withColumn("_event_time", F.col("extracted_at").cast("timestamp"))
-    unique = (timed.withWatermark("_event_time", dedupe_delay).dropDuplicates(["change_id", "_event_time"])
-              .drop("_event_time"))
-    core = conform_party(unique, code_map).withColumn("extract_date", F.to_date("extracted_at"))
-    _run(core.writeStream.format("parquet").partitionBy("extract_date")
-         .option("path", core_path).option("checkpointLocation", f"{checkpoint}/core").outputMode("append"))
-    _, quarantined = quarantine_party_rows(unique, code_map, branches)
-    _run(quarantined.writeStream.format("parquet").option("path", quarantine_path)
-         .option("checkpointLocation", f"{checkpoint}/quarantine").outputMode("append"))
+    from ledgerloom.plans.maintained import path_exists
+
+    def add_new(rows: DataFrame, path: str) -> None:
+        rows = rows.withColumn("extract_date", F.to_date("extracted_at"))
+        if path_exists(spark, path):
+            held = spark.read.schema(rows.schema).parquet(path).select("extract_date", "extracted_at", "change_id")
+            rows = rows.join(held, ["extract_date", "extracted_at", "change_id"], "left_anti").select(*rows.columns)
+        rows.repartition("extract_date").write.mode("append").partitionBy("extract_date").parquet(path)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        unique = batch.dropDuplicates(["change_id", "extracted_at"])
+        add_new(conform_party(unique, code_map), core_path)
+        add_new(quarantine_party_rows(unique, code_map, branches)[1], quarantine_path)
+
+    stream = feed_stream(spark, source, PARTY_FEED, files_per_batch)
+    _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
 
 
 def read_party_core(spark: SparkSession, core_path: str) -> DataFrame:

@@ -4,25 +4,5 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
-
 log = logging.getLogger("ledgerloom")
 
-
-_MEMO: dict = {}
-
-
-def memo_by_plan(source: DataFrame, name: str, build):
-    """Reuse a derived reference table within one session.
-
-    Small derived tables of fixed reference data (the branch tree closure,
-    say) are computed once per session and input plan, then shared by every
-    job that needs them.  ``build`` receives ``source`` and must return a
-    DataFrame that is already materialized (checkpointed or persisted).
-    """
-    key = (id(source.sparkSession), name, source.semanticHash())
-    hit = _MEMO.get(key)
-    if hit is None:
-        hit = build(source)
-        _MEMO[key] = hit
-    return hit
