@@ -69,12 +69,14 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, data, offsets in text_slices(batch.column(0)):
             word, owner = _words(data, offsets)
+            at, sign = [], []
             for step in range(1, REACH + 1):
                 near = owner[step:] == owner[:-step]
                 left, right = word[:-step][near], word[step:][near]
                 for a, b in ((left, right), (right, left)):
-                    for k in range(MARKS):
-                        total += np.bincount(a * WIDTH + places[b, k], weights=signs[b, k], minlength=len(total))
+                    at.append((a[:, None] * WIDTH + places[b]).reshape(-1))
+                    sign.append(signs[b].reshape(-1))
+            total += np.bincount(np.concatenate(at), weights=np.concatenate(sign), minlength=len(total))
     total = total.reshape(WORDS, WIDTH).astype(np.int64)
     used = np.flatnonzero(total.any(1))
     yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, k]) for k in range(WIDTH))], names=["word", *(f"c{k}" for k in range(WIDTH))])
@@ -100,9 +102,11 @@ def _pooled(data: np.ndarray, offsets: np.ndarray, vectors: np.ndarray) -> np.nd
     out = np.zeros((n, WIDTH + 1))
     some = np.flatnonzero(count)
     if len(some):
-        begins = np.searchsorted(owner, some)
-        for k in range(WIDTH):
-            out[some, k] = np.add.reduceat(vectors[word, k], begins, dtype=np.float64) / count[some]
+        # Each text holds every word number once with its count, and common words repeat a lot.
+        pair, times = np.unique(owner * WORDS + word, return_counts=True)
+        begins = np.searchsorted(pair, some * WORDS)
+        weighed = vectors[pair % WORDS] * times[:, None].astype(np.float32)
+        out[some, :WIDTH] = np.add.reduceat(weighed, begins, axis=0, dtype=np.float64) / count[some, None]
     out[:, WIDTH] = np.log1p(count) / 10
     return out
 
