@@ -159,11 +159,11 @@ def load_account_core(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     path = scratch_path(spark, "account_core")
     for attempt in range(2):
-        core = accounts.account_core(t.account_feed, t.code_map)
+        core = accounts.account_core(t.account_feed, t.code_map).withColumn("extract_month", F.trunc("extracted_at", "month"))
         if attempt:
-            core = core.join(spark.read.parquet(path).select("change_id"), "change_id", "left_anti")
-        publish(core.withColumn("extract_date", F.to_date("extracted_at")), path, ["extract_date"], mode="append")
-    return spark.read.parquet(path).drop("extract_date")
+            core = core.join(spark.read.parquet(path).select("extract_month", "change_id"), ["extract_month", "change_id"], "left_anti")
+        publish(core, path, ["extract_month"], mode="append")
+    return spark.read.parquet(path).drop("extract_month")
 
 
 def flatten_account_dimension(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,18 +57,18 @@ def party_core(feed: DataFrame, code_map: DataFrame) -> DataFrame:
 def load_party_core_into(feed: DataFrame, code_map: DataFrame, history_path: str, exists: bool) -> dict:
     """Append conformed changes whose change_id is not yet in the history.
 
-    The history is insert-only and partitioned by extraction date; loading
+    The history is insert-only and partitioned by extraction month; loading
     the same feed again appends nothing.  Returns the load report: rows
     read, rows loaded and rows collapsed as repeated deliveries.
     """
     spark = feed.sparkSession
-    core = party_core(feed, code_map)
+    core = party_core(feed, code_map).withColumn("extract_month", F.trunc("extracted_at", "month"))
     if exists:
-        core = core.join(spark.read.parquet(history_path).select("change_id"), "change_id", "left_anti")
-    new = core.withColumn("extract_date", F.to_date("extracted_at")).persist(StorageLevel.MEMORY_AND_DISK)
+        core = core.join(spark.read.parquet(history_path).select("extract_month", "change_id"), ["extract_month", "change_id"], "left_anti")
+    new = core.persist(StorageLevel.MEMORY_AND_DISK)
     stats = feed.agg(F.count(F.lit(1)).alias("read"), F.count_distinct("change_id").alias("distinct")).first()
     loaded = new.count()
-    publish(new, history_path, ["extract_date"], mode="append")
+    publish(new, history_path, ["extract_month"], mode="append")
     new.unpersist()
     report = {"read": stats["read"], "loaded": loaded, "collapsed": stats["read"] - stats["distinct"]}
     log.info("party core load: %s", report)

@@ -7,9 +7,8 @@ folder of each query:
 * Postings and loan events are merged per micro-batch (``foreachBatch``)
   into tables that keep the latest delivery per key; a merge is idempotent,
   so a micro-batch replayed after a failure changes nothing.
-* Party changes are appended through Spark's exactly-once file sink, with
-  the seen change ids kept in the query's state store (``dropDuplicates``
-  under a watermark on the extraction time, so old state expires).
+* Party changes are appended per micro-batch, those that the core history
+  does not hold yet.
 """
 
 from __future__ import annotations
@@ -18,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.loans import MILESTONE_COLUMNS, loan_application_milestones
-from ledgerloom.plans.maintained import LatestTable, read_aggregate, restate
+from ledgerloom.plans.maintained import LatestTable, path_exists, read_aggregate, restate, with_tombstones
 from ledgerloom.plans.nightly import latest_postings
 from ledgerloom.plans.parties import PARTY_CORE_COLUMNS, conform_party, quarantine_party_rows
 from ledgerloom.plans.postings import POSTING_COLUMNS
+from ledgerloom.sources.publish import publish
 from ledgerloom.sources.schemas import LOAN_EVENTS, PARTY_FEED, POSTINGS
 
 
@@ -105,8 +105,6 @@ def stream_loan_milestones(spark: SparkSession, source: str, root: str, checkpoi
         live = staged.filter(~F.col("is_tombstone")).drop("is_tombstone", "bucket")
         snap = loan_application_milestones(live).withColumn(
             "bucket", F.pmod(F.xxhash64("application_id"), F.lit(buckets)).cast("int"))
-        from ledgerloom.plans.maintained import path_exists, with_tombstones
-        from ledgerloom.sources.publish import publish
         touched = staged.select("bucket").distinct()
         publish(with_tombstones(snap, touched, "bucket"), snap_path, ["bucket"],
                 mode="replace_partitions" if path_exists(spark, snap_path) else "errorifexists")
@@ -130,17 +128,15 @@ def stream_party_changes(spark: SparkSession, source: str, code_map: DataFrame,
     time.  Each batch appends only what its table does not hold yet, so late
     and repeated deliveries, other batch sizes and restarts all lead to the
     same history, however old a change is.  The core is partitioned by
-    extraction date, and only the batch's dates are looked up in it.  Rows
+    extraction month, and only the batch's months are looked up in it.  Rows
     that break the core's rules also go to the quarantine, with reasons.
     """
-    from ledgerloom.plans.maintained import path_exists
-
     def add_new(rows: DataFrame, path: str) -> None:
-        rows = rows.withColumn("extract_date", F.to_date("extracted_at"))
+        rows = rows.withColumn("extract_month", F.trunc("extracted_at", "month"))
         if path_exists(spark, path):
-            held = spark.read.schema(rows.schema).parquet(path).select("extract_date", "extracted_at", "change_id")
-            rows = rows.join(held, ["extract_date", "extracted_at", "change_id"], "left_anti").select(*rows.columns)
-        rows.repartition("extract_date").write.mode("append").partitionBy("extract_date").parquet(path)
+            held = spark.read.schema(rows.schema).parquet(path).select("extract_month", "extracted_at", "change_id")
+            rows = rows.join(held, ["extract_month", "extracted_at", "change_id"], "left_anti").select(*rows.columns)
+        publish(rows, path, ["extract_month"], mode="append")
 
     def merge(batch: DataFrame, _: int) -> None:
         unique = batch.dropDuplicates(["change_id", "extracted_at"])
