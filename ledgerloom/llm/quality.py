@@ -30,6 +30,7 @@ WIDTH = 64
 MARKS = 4
 REACH = 2
 HIDDEN = 32
+TOGETHER = 64
 _U = np.uint64
 
 _LETTER, _DIGIT, _SIGN = 1, 2, 3
@@ -40,7 +41,10 @@ _KIND[[32, 9, 10, 11, 12, 13]] = 0
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers below ``WORDS`` of all words and shapes in reading order, and the text each belongs to."""
+    """Numbers below ``WORDS`` of all words and shapes in reading order, and the text each belongs to.
+
+    Both are 32-bit, and so is a pair of them: a slice has fewer than 2^17 texts.
+    """
     hashes, starts, ends, first = run_hashes(data, offsets, _KIND)
     capitals = np.concatenate([[0], np.cumsum((data >= 65) & (data <= 90))])
     high = capitals[ends] - capitals[starts]
@@ -51,9 +55,9 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     shape[1:][(hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])] = 4
     number = (hashes % _U(WORDS - 5)).astype(np.int64) + 5
-    both = np.stack([np.where(letters, shape, -1), number], axis=1).reshape(-1)
+    both = np.stack([np.where(letters, shape, -1), number], axis=1).reshape(-1).astype(np.int32)
     keep = both >= 0
-    return both[keep], np.repeat(owner, 2)[keep]
+    return both[keep], np.repeat(owner.astype(np.int32), 2)[keep]
 
 
 def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
@@ -69,14 +73,13 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, data, offsets in text_slices(batch.column(0)):
             word, owner = _words(data, offsets)
-            at, sign = [], []
-            for step in range(1, REACH + 1):
-                near = owner[step:] == owner[:-step]
-                left, right = word[:-step][near], word[step:][near]
-                for a, b in ((left, right), (right, left)):
-                    at.append((a[:, None] * WIDTH + places[b]).reshape(-1))
-                    sign.append(signs[b].reshape(-1))
-            total += np.bincount(np.concatenate(at), weights=np.concatenate(sign), minlength=len(total))
+            # Most neighbours meet again and again, so each pair of words is added once, times its count.
+            pair = [(word[:-step] * WORDS + word[step:])[owner[step:] == owner[:-step]] for step in range(1, REACH + 1)]
+            pair, times = np.unique(np.concatenate(pair), return_counts=True)
+            left, right = pair // WORDS, pair % WORDS
+            for a, b in ((left, right), (right, left)):
+                at = a[:, None] * WIDTH + places[b]
+                total += np.bincount(at.reshape(-1), weights=(signs[b] * times[:, None]).reshape(-1), minlength=len(total))
     total = total.reshape(WORDS, WIDTH).astype(np.int64)
     used = np.flatnonzero(total.any(1))
     yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, k]) for k in range(WIDTH))], names=["word", *(f"c{k}" for k in range(WIDTH))])
@@ -94,19 +97,27 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
     return (vectors / np.maximum(size, 1)).astype(np.float32)
 
 
+def _renumbered(word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word numbers that occur, and each word's position among them."""
+    occurs = np.bincount(word, minlength=WORDS) > 0
+    return np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[word]
+
+
 def _pooled(data: np.ndarray, offsets: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Mean word vector per text, and the logarithm of its number of words."""
     word, owner = _words(data, offsets)
     n = len(offsets) - 1
     count = np.bincount(owner, minlength=n)
     out = np.zeros((n, WIDTH + 1))
-    some = np.flatnonzero(count)
-    if len(some):
-        # Each text holds every word number once with its count, and common words repeat a lot.
-        pair, times = np.unique(owner * WORDS + word, return_counts=True)
-        begins = np.searchsorted(pair, some * WORDS)
-        weighed = vectors[pair % WORDS] * times[:, None].astype(np.float32)
-        out[some, :WIDTH] = np.add.reduceat(weighed, begins, axis=0, dtype=np.float64) / count[some, None]
+    first = np.concatenate([[0], np.cumsum(count)])
+    for i in range(0, n, TOGETHER):
+        j = min(i + TOGETHER, n)
+        here = word[first[i]:first[j]]
+        if len(here):
+            used, column = _renumbered(here)
+            cell = (owner[first[i]:first[j]] - i) * len(used) + column
+            times = np.bincount(cell, minlength=(j - i) * len(used)).reshape(j - i, len(used))
+            out[i:j, :WIDTH] = times @ vectors[used].astype(np.float64) / np.maximum(count[i:j, None], 1)
     out[:, WIDTH] = np.log1p(count) / 10
     return out
 
