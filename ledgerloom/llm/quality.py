@@ -195,7 +195,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 20_000,
     vectors = word_vectors(docs.select(text_col))
     known = (labels.filter(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).cast("int").alias("label"))
              .orderBy(F.xxhash64(id_col), id_col).limit(sample))
-    rows = (docs.select(id_col, text_col).join(known, id_col).select("label", F.col(text_col).alias("text"))
+    # At most ``sample`` ids and labels: broadcast, they spare the texts a shuffle.
+    rows = (docs.select(id_col, text_col).join(F.broadcast(known), id_col).select("label", F.col(text_col).alias("text"))
             .mapInArrow(_features(spark.sparkContext.broadcast(vectors)), "label int, features array<double>").collect())
     rows.sort()
     x = np.array([r.features for r in rows]).reshape(-1, WIDTH + 1)
