@@ -1,12 +1,13 @@
 """Removing passages that repeat across documents, line by line.
 
-Method: winnowing over line hashes.  The shortest run of lines from each line
-on that reaches the minimum number of words is a window; a passage of at least
-that length that two texts share contains a window of both, wherever it lies
-in them, so none is missed.  Equal windows are joined by position, and
-overlapping and adjacent ones extend one another in both directions to the
-whole repeated run.  The first occurrence stays, later runs are deleted.
-Everything is written in Spark's own functions.
+Method: winnowing over line hashes, extended both ways.  The shortest run of
+lines that reaches the minimum number of words is a window; one is taken from
+each line on, and one from each line back.  In a passage of at least that
+length that two texts share, every line lies in such a window of both: the
+windows from a line on cover its beginning, those from a line back its end.
+Equal windows are joined by position, and together they give the whole
+repeated run.  The first occurrence stays, later runs are deleted.  Everything
+is written in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -17,16 +18,24 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.storage import stored
 
 
-def _windows(lines: Column, min_words: int) -> Column:
-    """For each line that is not blank: number of such lines up to ``min_words`` words, their hash, and the words reached."""
-    start = F.struct(F.lit(0).alias("lines"), F.lit(0).alias("words"), F.lit(0).cast("long").alias("key"))
+def _windows(lines: Column, min_words: int, back: bool = False) -> Column:
+    """The window from each line on, or ``back`` from it: ``begin`` and ``end`` line, words, hash of the lines.
+
+    A window back that is also a window on is left out.  That depends on its
+    lines only, so it holds wherever they occur.
+    """
+    ordered = F.reverse(lines) if back else lines
 
     def grow(w: Column, line: Column) -> Column:
         return F.when(w["words"] >= min_words, w).otherwise(F.struct(
-            (w["lines"] + 1).alias("lines"), (w["words"] + line["words"]).alias("words"), F.xxhash64(w["key"], line["hash"]).alias("key")))
+            line["at"].alias("end"), (w["words"] + line["words"]).alias("words"), F.xxhash64(w["key"], line["hash"]).alias("key")))
+
+    def window(line: Column, i: Column) -> Column:
+        start = F.struct(F.lit(-1).alias("end"), F.lit(0).alias("words"), F.lit(int(back)).cast("long").alias("key"))
+        # Every line has a word, so a window has no more lines than words.
+        return F.struct(line["at"].alias("begin"), line["words"].alias("own"), F.aggregate(F.slice(ordered, i + 1, min_words), start, grow).alias("w"))
 
-    # Every line has a word, so a window has no more lines than words.
-    return F.transform(lines, lambda _, i: F.aggregate(F.slice(lines, i + 1, min_words), start, grow))
+    return F.filter(F.transform(ordered, window), lambda x: x["w"]["words"] - (x["own"] if back else 0) >= min_words)
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -39,10 +48,9 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
         i.alias("at"), F.xxhash64(F.trim(t)).alias("hash"), F.size(F.filter(F.split(t, r"\s+"), lambda w: w != "")).alias("words")))
     lines = (docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
              .select(F.col(id_col).alias("doc_id"), F.filter(line, lambda t: t["words"] > 0).alias("lines")))
-    windows = (lines.select("doc_id", "lines", F.posexplode(_windows(F.col("lines"), min_words)).alias("i", "w"))
-               .filter(F.col("w.words") >= min_words)
-               .select("doc_id", F.get("lines", F.col("i"))["at"].alias("first_line"),
-                       F.get("lines", F.col("i") + F.col("w.lines") - 1)["at"].alias("last_line"), "w.key"))
+    both = F.concat(_windows(F.col("lines"), min_words), _windows(F.col("lines"), min_words, back=True))
+    windows = (lines.select("doc_id", F.explode(both).alias("x"))
+               .select("doc_id", F.least("x.begin", "x.w.end").alias("first_line"), F.greatest("x.begin", "x.w.end").alias("last_line"), "x.w.key"))
     windows = stored(windows, "line-windows")
     firsts = (windows.groupBy("key").agg(F.min(F.struct("doc_id", "first_line")).alias("first"), F.count(F.lit(1)).alias("n"))
               .filter("n > 1").select("key", "first"))

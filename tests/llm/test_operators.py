@@ -90,6 +90,30 @@ def test_repeated_passages_go_and_the_first_stays(spark, empty):
     assert drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_passages_go_to_their_last_line(spark):
+    long, short = " ".join(f"a{k}" for k in range(60)), " ".join(f"b{k}" for k in range(45))
+    rows = [(1, f"{long}\n{short}\nx"), (2, f"y\n{long}\n{short}"), (3, f"{short}\n{long}")]
+    found = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "y", 3: short}
+
+
+def test_exactly_the_lines_of_repeated_passages_go(spark):
+    rng = random.Random(4)
+    kinds = [" ".join(f"{k}w{j}" for j in range(n)) for k, n in enumerate((1, 2, 3, 5, 8, 12, 4, 0))]
+    texts = [[rng.choice(kinds) for _ in range(rng.randint(1, 14))] for _ in range(60)]
+    seen, gone = {}, {i: set() for i in range(len(texts))}
+    for i, lines in enumerate(texts):
+        full = [k for k, t in enumerate(lines) if t]
+        for a in range(len(full)):
+            for b in range(a, len(full)):
+                passage = tuple(lines[k] for k in full[a:b + 1])
+                if sum(len(t.split()) for t in passage) >= 10 and seen.setdefault(passage, (i, a)) != (i, a):
+                    gone[i] |= set(full[a:b + 1])
+    table = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [t for t in r.text.split("\n") if t] for r in drop_repeated_lines(table, min_words=10).collect()}
+    assert found == {i: [t for k, t in enumerate(lines) if t and k not in gone[i]] for i, lines in enumerate(texts)}
+
+
 def test_encoding_and_decoding_match_the_tokenizer(docs, empty):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     found = {r.doc_id: (r.ids, r.text) for r in bpe_decode(bpe_encode(docs, TOKENIZER), TOKENIZER).collect()}
