@@ -4,13 +4,17 @@ The vocabulary is a trie.  Where a word leaves the trie, a failure link names
 the node of what remains after the longest pieces are popped, and a count
 stored with it says how many pieces that were.  A word is read once from left
 to right, however often its pieces overlap.
+
+Some vocabularies mark pieces that only end a word.  The last byte of a word
+and of such a piece is then a symbol of its own, so that these pieces match at
+a word's end and the others only before it.
 """
 
 from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,7 @@ from ledgerloom.llm.tokens import WordEncoder, broadcast_definition, byte_letter
 class LongestMatch:
     """Number of pieces in a word when the longest piece is taken from the left again and again."""
 
-    def __init__(self, pieces: Iterable[bytes]):
+    def __init__(self, pieces: Iterable[Sequence[int]]):
         self.steps: list[dict[int, int]] = [{}]
         whole = [False]
         for piece in pieces:
@@ -53,7 +57,7 @@ class LongestMatch:
                 if rest >= 0:
                     self.fail[node], self.popped[node] = self.steps[rest][byte], count
 
-    def count(self, word: bytes) -> int:
+    def count(self, word: Sequence[int]) -> int:
         """Pieces of the word; a word that the vocabulary cannot spell is one unknown piece."""
         steps, fail, popped = self.steps, self.fail, self.popped
         node = pieces = 0
@@ -70,19 +74,32 @@ class LongestMatch:
         return pieces if node == 0 else 1
 
 
+def _ending(symbols: bytes) -> list[int]:
+    """The bytes with the last one as the end of a word."""
+    return [*symbols[:-1], *(b + 256 for b in symbols[-1:])]
+
+
 class WordCounter(WordEncoder):
     """Keeps one number per chunk of text, its pieces, where the encoder keeps ids."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
         byte_of = {letter: b for b, letter in byte_letters().items()}
-        spelled = (token.removesuffix("</w>") for token in json.loads(definition)["model"]["vocab"])
-        self.automaton = LongestMatch(bytes(byte_of[c] for c in token) for token in spelled)
+        model = json.loads(definition)["model"]
+        mark = model.get("end_of_word_suffix")
+        self.spell = _ending if mark else bytes
+
+        def symbols(token: str) -> Sequence[int]:
+            inner = token.removesuffix(mark) if mark else token
+            spelled = bytes(byte_of[c] for c in inner)
+            return spelled if inner == token else _ending(spelled)
+
+        self.automaton = LongestMatch(map(symbols, model["vocab"]))
         self.control = []
 
     def _word(self, word: str) -> list[int]:
         if word not in self.words:
-            self.words[word] = [self.automaton.count(word.encode())]
+            self.words[word] = [self.automaton.count(self.spell(word.encode()))]
         return self.words[word]
 
     def _chunk(self, chunk: str) -> list[int]:
@@ -111,7 +128,8 @@ def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     """Count the word pieces of whole texts: ``doc_id, n_tokens, n_words``, one row per input row.
 
     Texts are normalized and split into words as the tokenizer does; a word
-    is then cut greedily into the longest strings of its vocabulary.
+    is then cut greedily into the longest strings of its vocabulary, of which
+    those marked as a word's end match only there.
     ``n_words`` counts what white space separates.  NULL counts as empty and
     has no tokens.  Control strings of the tokenizer are ordinary text.
     """

@@ -1,5 +1,6 @@
 """Training-data operators against brute force, exact round trips and held-out labels, on small rows the tests build."""
 
+import json
 import os
 import random
 import zlib
@@ -195,6 +196,23 @@ def test_longest_match_counts(docs, empty):
     assert token_counts(empty, TOKENIZER).count() == 0
 
 
+def test_token_counts_respect_word_ends(spark):
+    with open(TOKENIZER, encoding="utf-8") as f:
+        vocabulary = json.load(f)["model"]["vocab"]
+    rng = random.Random(6)
+    words = ["thre", "three", "a", *("".join(rng.choices("etaoinshrdlu", k=rng.randint(1, 12))) for _ in range(500))]
+
+    def pieces(word):
+        count, at = 0, 0
+        while at < len(word):
+            at = next(e for e in range(len(word), at, -1) if word[at:e] + "</w>" * (e == len(word)) in vocabulary)
+            count += 1
+        return count
+
+    found = {r.doc_id: r.n_tokens for r in token_counts(spark.createDataFrame(list(enumerate(words)), "doc_id long, text string"), TOKENIZER).collect()}
+    assert found == {i: pieces(w) for i, w in enumerate(words)}
+
+
 def test_fingerprints_find_the_pairs_that_all_pairs_find(docs):
     prints = docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint")).cache()
     different = {r.fingerprint for r in prints.collect()} - {""}
