@@ -1,7 +1,8 @@
 """Word and shingle hashes of whole Arrow batches of texts, computed with numpy.
 
-Words are runs of bytes other than the ASCII white space characters, with
-A-Z lower-cased.  A word's hash is a polynomial over its bytes, taken as the
+Words are runs of bytes other than the ASCII white space characters.  Shingles
+take A-Z for a-z; tokenizers need words as they are written, so they ask for
+exact hashes.  A word's hash is a polynomial over its bytes, taken as the
 difference of two running sums, so no text is split into Python strings.
 """
 
@@ -65,11 +66,11 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
         i = j
 
 
-def run_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def run_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray, exact: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and end of every run of bytes of one kind, and the first run's position per text (plus the end).
 
     ``kinds`` gives every byte's kind; kind 0 separates runs.  No run crosses
-    from one text into the next.
+    from one text into the next.  Unless ``exact``, A-Z hash like a-z.
     """
     n = len(data)
     if not n:
@@ -83,7 +84,7 @@ def run_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tupl
     cuts = np.flatnonzero(change)
     full = kind[cuts[:-1]] > 0
     starts, ends = cuts[:-1][full], cuts[1:][full]
-    weighed = _BYTE[_LOWER[data]]
+    weighed = _BYTE[data if exact else _LOWER[data]]
     weighed *= _power(_BASE, n)
     total = np.zeros(n + 1, _U)
     np.cumsum(weighed, out=total[1:])
@@ -91,9 +92,9 @@ def run_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tupl
     return hashes, starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, exact: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """:func:`run_hashes` of the words."""
-    return run_hashes(data, offsets, _WORD)
+    return run_hashes(data, offsets, _WORD, exact)
 
 
 @dataclass

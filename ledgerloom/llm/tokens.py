@@ -106,7 +106,7 @@ class WordEncoder:
         self.pooled += len(ids)
 
     def _slice(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes, starts, ends, first = word_spans(data, offsets)
+        hashes, starts, ends, first = word_spans(data, offsets, exact=True)
         distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
         at = np.searchsorted(self.hashes, distinct)
         known = np.zeros(len(distinct), bool)

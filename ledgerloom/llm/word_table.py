@@ -61,7 +61,7 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple]:
         return int(identity.view(np.int64)), ids, per_text, which.astype(np.uint32), distinct, example, spans
 
     for i, j, data, offsets in text_slices(batch.column(1)):
-        words, starts, ends, first = word_spans(data, offsets)
+        words, starts, ends, first = word_spans(data, offsets, exact=True)
         hashes.append(words)
         counts.append(np.diff(first).astype(np.uint32))
         spans.append((data, starts, ends))

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,6 +20,7 @@ from ledgerloom.llm.quality import fit_quality_model, score_quality
 from ledgerloom.llm.spot_signatures import fingerprint, likeness, near_duplicates
 from ledgerloom.llm.token_counts import LongestMatch, token_counts
 from ledgerloom.llm.token_files import Decoder, canonical_codes, code_lengths, encode_block, token_file_index, write_token_files, read_token_files
+from ledgerloom.llm.tokens import WordEncoder
 from ledgerloom.llm.word_table import bpe_decode, bpe_encode
 from ledgerloom.session import scratch_path
 
@@ -124,6 +126,18 @@ def test_encoding_and_decoding_match_the_tokenizer(docs, empty):
     assert bpe_encode(empty, TOKENIZER).count() == 0
 
 
+def test_words_that_differ_in_case_keep_their_own_ids(spark):
+    # Some small letters compose with a following accent and their capitals do not, or the other way round.
+    texts = ["H\u0331 h\u0331 J\u030c j\u030c", "j\u030c J\u030c h\u0331 H\u0331", "<|ENDOFTEXT|> <|endoftext|>", "The the THE"]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    ids = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.ids for r in bpe_encode(table, TOKENIZER).collect()} == dict(enumerate(ids))
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    assert np.concatenate([found for _, found, _ in encoder.encode(pa.array(texts))]).tolist() == sum(ids, [])
+
+
 def test_quality_of_unseen_documents(spark, empty):
     rng = random.Random(1)
     rows = []
