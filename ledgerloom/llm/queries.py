@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.collocations import mine_collocations
 from ledgerloom.llm.embedding_links import embedding_links
 from ledgerloom.llm.line_dedup import drop_repeated_lines
+from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.ngram_jaccard import ngram_jaccard_groups
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.quality import fit_quality_model, score_quality
 from ledgerloom.llm.token_counts import token_counts
 from ledgerloom.llm.token_files import token_file_index, write_token_files
+from ledgerloom.llm.whitening import whitened_components
 from ledgerloom.llm.word_table import bpe_decode, bpe_encode
 from ledgerloom.session import scratch_path
 
@@ -76,3 +79,19 @@ def count_document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def pack_all_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens."""
     return pack_documents(_documents(spark, base_dir), tokenizer_file(), capacity=2048, end_id=1)
+
+
+def whiten_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All embeddings on their 32 leading principal components, scaled to unit variance."""
+    return whitened_components(spark.read.parquet(f"{base_dir}/embeddings.parquet"), components=32)
+
+
+def mine_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_collocations(_documents(spark, base_dir), least=30, top=2000)
+
+
+def mix_all_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each document goes into a mix of 1.5 times the corpus, with sources weighing 5, 2 and 1 in turn."""
+    mix = mix_sources(_documents(spark, base_dir), weights=(5, 2, 1), share=1.5, most=2)
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

@@ -38,6 +38,11 @@ _BYTE = mix(np.arange(1, 257, dtype=_U) * _U(_BASE))
 _powers: dict[int, np.ndarray] = {}
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """Bytes of a text with a-z for A-Z."""
+    return _LOWER[data]
+
+
 def _power(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2^64."""
     have = _powers.get(base)
