@@ -1,14 +1,13 @@
 """Graph operators over DataFrames: connected components and tree closures.
 
-Both iterate a fixed step until nothing changes.  Each round is persisted,
-and every few rounds the state is checkpointed to the shared checkpoint
-folder, so lineage (and the recovery cost after a lost executor) stays a
-few rounds long however many rounds run.
+All iterate a fixed step until nothing changes.  Each round's state is
+checkpointed to the shared checkpoint folder, so lineage (and the recovery cost
+after a lost executor) stays one round long however many rounds run, and
+nothing stays in memory afterwards.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +19,6 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    """Keep a round's state in memory (spilling to disk) for the next round."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _settle_labels(labels: DataFrame, offers) -> DataFrame:
     """Lower the labels of ``n, label`` until every component carries its least node.
 
@@ -107,15 +101,13 @@ def hierarchy_closure(tree: DataFrame, node: str, parent: str, max_rounds: int =
              .unionByName(links.select(F.col("_parent").alias("ancestor_id"), F.col("_id").alias("descendant_id"),
                                        F.lit(1).alias("depth")))
              .groupBy("ancestor_id", "descendant_id").agg(F.min("depth").alias("depth")))
-    pairs = _keep(pairs)
+    pairs = _cut(pairs)
     state = pairs.agg(F.count(F.lit(1)), F.sum("depth")).first()
-    for rnd in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         lower = pairs.select(F.col("ancestor_id").alias("_mid"), "descendant_id", F.col("depth").alias("_d1"))
         upper = pairs.select("ancestor_id", F.col("descendant_id").alias("_mid"), F.col("depth").alias("_d2"))
         composed = lower.join(upper, "_mid").select("ancestor_id", "descendant_id", (F.col("_d1") + F.col("_d2")).alias("depth"))
-        merged = pairs.unionByName(composed).groupBy("ancestor_id", "descendant_id").agg(F.min("depth").alias("depth"))
-        # Rounds grow only logarithmically with the depth; lineage is still cut every few rounds.
-        pairs = _cut(merged) if rnd % 4 == 0 else _keep(merged)
+        pairs = _cut(pairs.unionByName(composed).groupBy("ancestor_id", "descendant_id").agg(F.min("depth").alias("depth")))
         new_state = pairs.agg(F.count(F.lit(1)), F.sum("depth")).first()
         if tuple(new_state) == tuple(state):
             break
@@ -123,3 +115,22 @@ def hierarchy_closure(tree: DataFrame, node: str, parent: str, max_rounds: int =
     else:
         raise RuntimeError("hierarchy closure did not converge")
     return pairs.withColumn("depth", F.col("depth").cast("int"))
+
+
+def chain_ends(links: DataFrame, node: str, successor: str) -> DataFrame:
+    """Follow every node's successors to the last one: ``node, end``.
+
+    ``links`` has one row per node that has a successor.  Pointer jumping: in
+    every round each node takes over its successor's successor, so a chain of
+    n links ends after about log2(n) rounds.  ``end`` is NULL for nodes
+    whose chain runs into a circle.
+    """
+    checkpoint_root(links.sparkSession)
+    first = _cut(links.select(F.col(node).alias("node"), F.col(successor).alias("end")))
+    jumps = first
+    for _ in range(first.count().bit_length()):
+        further = jumps.select(F.col("node").alias("end"), F.col("end").alias("next"))
+        jumps = _cut(jumps.join(further, "end", "left").select("node", F.coalesce("next", "end").alias("end")))
+    # A chain that has not ended after as many steps as there are links never does.
+    unfinished = first.select(F.col("node").alias("end"), F.lit(True).alias("endless"))
+    return jumps.join(unfinished, "end", "left").select("node", F.when(F.col("endless").isNull(), F.col("end")).alias("end"))

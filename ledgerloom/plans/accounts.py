@@ -40,7 +40,7 @@ def current_rows(changes: DataFrame) -> DataFrame:
 
 def branch_closure(branches: DataFrame) -> DataFrame:
     """Ancestor/descendant pairs of the branch tree."""
-    return hierarchy_closure(branches, "branch_id", "parent_id").checkpoint(eager=True)
+    return hierarchy_closure(branches, "branch_id", "parent_id")
 
 
 def branch_lookup(branches: DataFrame) -> DataFrame:

@@ -38,6 +38,12 @@ def read_account_dimension(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, f"{warehouse}/account_dim")).select(*ACCOUNT_DIM_COLUMNS)
 
 
+def keyed_posting_fact(t: Tables, account_dim: DataFrame) -> DataFrame:
+    """The posting fact against a published account dimension, with its booking ``month``."""
+    versions = account_dim.filter(F.col("account_key") != UNKNOWN_KEY).select("account_key", "account_id", "valid_from", "valid_to")
+    return posting_fact(t.postings, t.code_map, t.fx_rates, versions, ["account_key"]).select(*FACT_COLUMNS, "month")
+
+
 def publish_posting_fact(t: Tables, warehouse: str) -> str:
     """Build the posting fact against the published account dimension and publish it by booking month.
 
@@ -47,10 +53,7 @@ def publish_posting_fact(t: Tables, warehouse: str) -> str:
     spark = t.spark
     if current_version(spark, f"{warehouse}/account_dim") is None:
         raise RuntimeError("publish the account dimension before the posting fact")
-    dim = read_account_dimension(spark, warehouse).filter(F.col("account_key") != UNKNOWN_KEY)
-    versions = dim.select("account_key", "account_id", "valid_from", "valid_to")
-    fact = posting_fact(t.postings, t.code_map, t.fx_rates, versions, ["account_key"])
-    fact = fact.select(*FACT_COLUMNS, "month")
+    fact = keyed_posting_fact(t, read_account_dimension(spark, warehouse))
     path = publish_version(fact, f"{warehouse}/posting_fact", ["month"])
     unknown = spark.read.parquet(path).filter(F.col("account_key") == UNKNOWN_KEY).count()
     log.info("posting fact published to %s; %d postings with unknown account", path, unknown)
@@ -118,6 +121,17 @@ def turnover_aggregate(fact: DataFrame) -> DataFrame:
     return _finish_agg(build_aggregate(fact, AGG_GRAIN, agg_measures()))
 
 
+def turnover_aggregate_from_star(fact: DataFrame, account_dim: DataFrame) -> DataFrame:
+    """The same summary from the published posting fact and account dimension.
+
+    Postings are summed per account version before the dimension is joined,
+    so an account with very many postings is one row per channel and month by then.
+    """
+    per_account = build_aggregate(fact, ["account_key", "channel", "month"], agg_measures())
+    named = per_account.join(account_dim.select("account_key", "region_name", "product_family"), "account_key", "left")
+    return _finish_agg(roll_up(named, AGG_GRAIN, {name: kind for name, (kind, _) in agg_measures().items()}))
+
+
 def build_turnover_aggregate(spark: SparkSession, base_dir: str, warehouse: str) -> DataFrame:
     """Store the turnover aggregate partitioned by month and return it."""
     agg = turnover_aggregate(fact_with_regions_t(spark, base_dir))

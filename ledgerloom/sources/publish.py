@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 MODES = {"append", "overwrite", "replace_partitions", "errorifexists"}
@@ -48,6 +49,21 @@ def read_published(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def new_stamp() -> str:
+    """A name for a new version; later ones sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _newest(spark: SparkSession, log: str) -> Row | None:
+    """The newest entry of a version log, or None before the first one."""
+    try:
+        return spark.read.parquet(log).orderBy(F.col("stamp").desc()).first()
+    except AnalysisException as missing:
+        if missing.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def publish_version(df: DataFrame, table_root: str, partition_by: Sequence[str] = ()) -> str:
     """Write a new version of a table to a fresh folder, then switch readers to it.
 
@@ -58,7 +74,7 @@ def publish_version(df: DataFrame, table_root: str, partition_by: Sequence[str]
     never overwritten.
     """
     spark = df.sparkSession
-    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    stamp = new_stamp()
     target = f"{table_root.rstrip('/')}/v={stamp}"
     publish(df, target, partition_by, mode="errorifexists")
     entry = spark.range(1).select(F.lit(stamp).alias("stamp"), F.lit(target).alias("path"))
@@ -68,8 +84,23 @@ def publish_version(df: DataFrame, table_root: str, partition_by: Sequence[str]
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
     """Path of the newest committed version of a versioned table, or None."""
-    try:
-        row = spark.read.parquet(f"{table_root.rstrip('/')}/_versions").orderBy(F.col("stamp").desc()).first()
-    except Exception:
-        return None
+    row = _newest(spark, f"{table_root.rstrip('/')}/_versions")
     return row["path"] if row else None
+
+
+def release(spark: SparkSession, root: str, stamp: str, tables: Mapping[str, str]) -> None:
+    """Make a set of finished tables current in one step.
+
+    One entry names the folder of every table, so readers that resolve the
+    newest entry (:func:`released`) see all tables of one load or all of
+    another, never a mixture.  Until it is written the last release stays in use.
+    """
+    folders = F.create_map(*[F.lit(x) for pair in tables.items() for x in pair])
+    entry = spark.range(1).select(F.lit(stamp).alias("stamp"), folders.alias("tables"))
+    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_releases")
+
+
+def released(spark: SparkSession, root: str) -> dict[str, str]:
+    """Folders of the current release by table name; empty before the first release."""
+    row = _newest(spark, f"{root.rstrip('/')}/_releases")
+    return dict(row["tables"]) if row else {}

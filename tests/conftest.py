@@ -9,7 +9,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 @pytest.fixture(scope="session")
 def spark():
     from ledgerloom.session import build_session
-    s = build_session("local[*]", 8)
+    s = build_session("local[*]", 8, extra={"spark.driver.memory": "4g"})
     yield s
 
 
