@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.olap import subtotals
+
 MERGEABLE = {"sum", "count", "min", "max"}
 
 
@@ -51,6 +53,39 @@ def refresh_aggregate(agg: DataFrame, fact: DataFrame, touched: DataFrame, perio
     return kept.unionByName(fresh.select(*agg.columns))
 
 
+def grouping_sizes(df: DataFrame, attributes: Sequence[str]) -> dict[tuple[str, ...], int]:
+    """Rows of every possible summary: distinct combinations for each subset of the attributes.
+
+    NULL is a value.  Repeated combinations go first, then one cube counts
+    all subsets; only their 2^n counts reach the driver.
+    """
+    cube = subtotals(df.select(*attributes).distinct(), attributes, {"rows": F.count(F.lit(1))}, kind="cube")
+    counts = {row["level"]: row["n"] for row in cube.groupBy("level").agg(F.count(F.lit(1)).alias("n")).collect()}
+    last = len(attributes) - 1
+    return {tuple(a for i, a in enumerate(attributes) if not level >> (last - i) & 1): counts.get(level, 0)
+            for level in range(1 << len(attributes))}
+
+
+def choose_aggregates(sizes: Mapping[tuple[str, ...], int]) -> list[tuple[tuple[str, ...], int | None]]:
+    """Summaries worth storing, best first, each with the rows that it saves.
+
+    A stored summary answers every question about a subset of its
+    attributes, at the cost of its rows; a question goes to the smallest one that
+    can answer it.  The full summary comes first, then always the one that lowers the
+    cost of asking every question once by most (ties: the first by name), until none does.
+    """
+    full = max(sizes, key=len)
+    cost = dict.fromkeys(sizes, sizes[full])
+    chosen: list[tuple[tuple[str, ...], int | None]] = [(full, None)]
+    while True:
+        saved = {s: sum(max(cost[q] - n, 0) for q in sizes if set(q) <= set(s)) for s, n in sizes.items()}
+        best = min(saved, key=lambda s: (-saved[s], ",".join(s)))
+        if saved[best] <= 0:
+            return chosen
+        chosen.append((best, saved[best]))
+        cost = {q: min(c, sizes[best]) if set(q) <= set(best) else c for q, c in cost.items()}
+
+
 def optimize_layout(df: DataFrame, target: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (),
                     buckets: int | None = None, table: str | None = None) -> None:
     """Rewrite a table compacted, partitioned and sorted (or bucketed); rows are unchanged.

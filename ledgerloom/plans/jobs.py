@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.conform import month_start
 from ledgerloom.plans import (
-    account_history, accounts, balances, exchange, holders, loans, marts, nightly, parties, postings, reports, warehouse,
+    account_history, accounts, balances, build, customers, exchange, holders, loans, marts, nightly, parties, postings, reports,
+    restatements, revaluation, successions, warehouse,
 )
 from ledgerloom.plans.calendar import LAST_MONTH, PERIOD_END, PERIOD_START, YEAR_END
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.increments import extract_increment
 from ledgerloom.sources.jdbc import embedded_url
-from ledgerloom.sources.publish import publish
+from ledgerloom.sources.publish import publish, publish_version
 from ledgerloom.sources.readers import Tables
 
 # ---------------------------------------------------------------- postings
@@ -531,6 +532,51 @@ def branch_turnover_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.branch_turnover_rollup(spark, base_dir)
 
 
+def choose_stored_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Possible summaries of the posting fact, ranked by the rows that storing them saves."""
+    return warehouse.choose_stored_aggregates(Tables(spark, base_dir))
+
+
+def turnover_restatement_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reported against current regional turnover, with the causes of the difference."""
+    return restatements.turnover_restatement_audit(Tables(spark, base_dir))
+
+
+def closed_branch_reassignment(spark: SparkSession, base_dir: str, day: str = YEAR_END) -> DataFrame:
+    """Publish the account dimension with today's reporting branches and re-point all postings by it."""
+    t = Tables(spark, base_dir)
+    root = scratch_path(spark, "warehouse")
+    dim = warehouse.build_account_dimension(spark, base_dir, root)
+    path = publish_version(successions.reassign_accounts(dim, t.branch_successors, t.branches, day), f"{root}/reporting_account_dim")
+    return successions.reassign_postings(t.postings, spark.read.parquet(path))
+
+
+def fx_revaluation_daily(spark: SparkSession, base_dir: str, end: str = YEAR_END) -> DataFrame:
+    """Foreign balances in roubles per day, with the gain or loss from the change of rate."""
+    t = Tables(spark, base_dir)
+    return revaluation.fx_revaluation_daily(t.balances, t.fx_rates, end)
+
+
+def turnover_by_customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Turnover by the customer's segment, income band and age band at booking time."""
+    return customers.turnover_by_customer_profile(Tables(spark, base_dir))
+
+
+# ---------------------------------------------------------------- whole warehouse
+
+
+def build_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and release the whole warehouse; row counts and control totals of its tables."""
+    return build.build_warehouse(Tables(spark, base_dir), scratch_path(spark, "warehouse"))
+
+
+def customer_360_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the warehouse, then answer from its released tables: accounts, balance, turnover and loans per person."""
+    root = scratch_path(spark, "warehouse")
+    build.build_warehouse(Tables(spark, base_dir), root)
+    return customers.customer_360(build.Warehouse(spark, root))
+
+
 # ---------------------------------------------------------------- exchange
 
 

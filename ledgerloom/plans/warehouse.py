@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.conform import month_start
 from ledgerloom.operators.dimensions import UNKNOWN_KEY
-from ledgerloom.operators.tuning import build_aggregate, optimize_layout, roll_up
+from ledgerloom.operators.tuning import build_aggregate, choose_aggregates, grouping_sizes, optimize_layout, roll_up
 from ledgerloom.plans.accounts import (
-    ACCOUNT_DIM_COLUMNS, FACT_COLUMNS, account_core, account_dimension, fact_with_regions, posting_fact,
+    ACCOUNT_DIM_COLUMNS, FACT_COLUMNS, account_core, account_dimension, change_horizon, fact_with_regions, posting_fact,
+    versions_from_core,
 )
 from ledgerloom.plans.balances import SNAPSHOT_COLUMNS, daily_balance_snapshot
 from ledgerloom.plans.parties import (
@@ -201,6 +202,23 @@ def refresh_turnover_aggregate(spark: SparkSession, base_dir: str, warehouse: st
     return read_turnover_aggregate(spark, path)
 
 
+SUMMARY_ATTRIBUTES = ["date_key", "branch_code", "product_family", "channel", "txn_category"]
+
+
+def choose_stored_aggregates(t: Tables) -> DataFrame:
+    """Every possible summary of the posting fact with its size, and the order in which storing them pays.
+
+    One row per subset of date, branch, product family, channel and
+    transaction category.  ``step`` is 0 for the full summary and NULL for those never stored.
+    """
+    versions = versions_from_core(account_core(t.account_feed, t.code_map), carry=True)
+    fact = posting_fact(t.postings, t.code_map, t.fx_rates, versions, ["branch_code", "product_family"], change_horizon(t.account_feed))
+    sizes = grouping_sizes(fact, SUMMARY_ATTRIBUTES)
+    steps = {subset: (step, saved) for step, (subset, saved) in enumerate(choose_aggregates(sizes))}
+    rows = [(",".join(subset), n, *steps.get(subset, (None, None))) for subset, n in sizes.items()]
+    return t.spark.createDataFrame(rows, "attributes string, row_count bigint, step int, saved_rows bigint")
+
+
 def optimize_posting_layout(spark: SparkSession, base_dir: str, warehouse: str, month_from: str, month_to: str) -> DataFrame:
     """Rewrite the posting fact by month, sorted by account and time, and read one month back.
 

@@ -79,6 +79,11 @@ BRANCHES = _schema(
     ("opened_on", T.DateType()), ("closed_on", T.DateType()),
 )
 
+BRANCH_SUCCESSORS = _schema(
+    ("decision_id", T.LongType()), ("branch_code", T.StringType()), ("successor_code", T.StringType()),
+    ("effective_on", T.DateType()), ("decided_at", _TS),
+)
+
 CODE_MAP = _schema(
     ("source_system", T.StringType()), ("code_domain", T.StringType()),
     ("source_code", T.StringType()), ("target_code", T.StringType()),
@@ -99,6 +104,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "loan_events": LOAN_EVENTS,
     "offers": OFFERS,
     "branches": BRANCHES,
+    "branch_successors": BRANCH_SUCCESSORS,
     "code_map": CODE_MAP,
     "fx_rates": FX_RATES,
 }

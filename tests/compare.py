@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["party_feed", "account_feed", "account_holders", "postings", "balances", "loan_events", "offers",
-          "branches", "code_map", "fx_rates"]
+          "branches", "branch_successors", "code_map", "fx_rates"]
 
 
 def data_root() -> str:
@@ -61,3 +61,11 @@ def diff_rows(spark_rows, duck_rows, limit: int = 5) -> str:
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return (f"spark rows={len(a)} duckdb rows={len(b)}\n only in spark: {only_a}\n only in duckdb: {only_b}")
+
+
+def check_against_sql(df, base_dir: str, sql: str) -> None:
+    """Fail unless the result has exactly the rows, and the columns in the order, of a DuckDB query."""
+    columns, expected = duckdb_rows(base_dir, sql)
+    assert df.columns == columns
+    problem = diff_rows([tuple(r) for r in df.collect()], expected)
+    assert not problem, problem
