@@ -8,7 +8,7 @@ nothing stays in memory afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerloom.session import checkpoint_root
@@ -19,6 +19,13 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _cut_and_measure(pairs: DataFrame) -> tuple[DataFrame, dict]:
+    """Checkpoint tree paths and, in the same job, count them and add up their depths."""
+    seen = Observation()
+    kept = _cut(pairs.observe(seen, F.count(F.lit(1)).alias("pairs"), F.sum("depth").alias("depths")))
+    return kept, seen.get
+
+
 def _settle_labels(labels: DataFrame, offers) -> DataFrame:
     """Lower the labels of ``n, label`` until every component carries its least node.
 
@@ -101,15 +108,13 @@ def hierarchy_closure(tree: DataFrame, node: str, parent: str, max_rounds: int =
              .unionByName(links.select(F.col("_parent").alias("ancestor_id"), F.col("_id").alias("descendant_id"),
                                        F.lit(1).alias("depth")))
              .groupBy("ancestor_id", "descendant_id").agg(F.min("depth").alias("depth")))
-    pairs = _cut(pairs)
-    state = pairs.agg(F.count(F.lit(1)), F.sum("depth")).first()
+    pairs, state = _cut_and_measure(pairs)
     for _ in range(max_rounds):
         lower = pairs.select(F.col("ancestor_id").alias("_mid"), "descendant_id", F.col("depth").alias("_d1"))
         upper = pairs.select("ancestor_id", F.col("descendant_id").alias("_mid"), F.col("depth").alias("_d2"))
         composed = lower.join(upper, "_mid").select("ancestor_id", "descendant_id", (F.col("_d1") + F.col("_d2")).alias("depth"))
-        pairs = _cut(pairs.unionByName(composed).groupBy("ancestor_id", "descendant_id").agg(F.min("depth").alias("depth")))
-        new_state = pairs.agg(F.count(F.lit(1)), F.sum("depth")).first()
-        if tuple(new_state) == tuple(state):
+        pairs, new_state = _cut_and_measure(pairs.unionByName(composed).groupBy("ancestor_id", "descendant_id").agg(F.min("depth").alias("depth")))
+        if new_state == state:
             break
         state = new_state
     else:
