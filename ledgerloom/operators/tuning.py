@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,22 +10,29 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.olap import subtotals
 
-MERGEABLE = {"sum", "count", "min", "max"}
+#: log2 of the registers in a stored distinct count: about 0.8 % standard error, 8 KB at most.
+SKETCH_SIZE = 14
+
+# How each kind of measure is first computed, and how stored values merge.
+MERGEABLE = {
+    "sum": (F.sum, F.sum), "count": (F.count, F.sum), "min": (F.min, F.min), "max": (F.max, F.max),
+    "distinct": (lambda c: F.hll_sketch_agg(c, SKETCH_SIZE), F.hll_union_agg),
+}
 
 
 def build_aggregate(fact: DataFrame, grain: Sequence[str], measures: Mapping[str, tuple[str, Column]]) -> DataFrame:
     """Summarize a fact to ``grain`` keeping only mergeable measures.
 
     ``measures`` maps an output column to ``(kind, expression)`` where kind
-    is sum, count, min or max.  An average must be stored as a sum and a
-    count; exact distinct counts are refused because they do not merge.
+    is sum, count, min, max or distinct.  An average must be stored as a sum
+    and a count.  Exact distinct counts do not merge; ``distinct`` stores a sketch that
+    does, and ``hll_sketch_estimate`` reads the count from it.
     """
     aggs = []
     for name, (kind, expr) in measures.items():
         if kind not in MERGEABLE:
             raise ValueError(f"measure {name!r}: {kind!r} does not merge; store sum and count instead")
-        fn = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}[kind]
-        aggs.append(fn(expr).alias(name))
+        aggs.append(MERGEABLE[kind][0](expr).alias(name))
     return fact.groupBy(*grain).agg(*aggs)
 
 
@@ -32,10 +40,9 @@ def roll_up(agg: DataFrame, by: Sequence[str], measures: Mapping[str, str]) -> D
     """Answer a coarser question from a stored aggregate.
 
     ``measures`` maps each stored column to its kind; sums and counts add,
-    minima and maxima take their extremes.
+    minima and maxima take their extremes, and sketches of distinct values unite.
     """
-    fns = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
-    return agg.groupBy(*by).agg(*[fns[k](c).alias(c) for c, k in measures.items()])
+    return agg.groupBy(*by).agg(*[MERGEABLE[k][1](c).alias(c) for c, k in measures.items()])
 
 
 def refresh_aggregate(agg: DataFrame, fact: DataFrame, touched: DataFrame, period_col: str,
@@ -86,9 +93,8 @@ def choose_aggregates(sizes: Mapping[tuple[str, ...], int]) -> list[tuple[tuple[
         cost = {q: min(c, sizes[best]) if set(q) <= set(best) else c for q, c in cost.items()}
 
 
-def optimize_layout(df: DataFrame, target: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (),
-                    buckets: int | None = None, table: str | None = None) -> None:
-    """Rewrite a table compacted, partitioned and sorted (or bucketed); rows are unchanged.
+def optimize_layout(df: DataFrame, target: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+    """Rewrite a table compacted, partitioned and sorted; rows are unchanged.
 
     Rows are clustered by the partition columns and range-partitioned by the
     sort columns (one shuffle), so that a large partition becomes several
@@ -104,10 +110,34 @@ def optimize_layout(df: DataFrame, target: str, partition_by: Sequence[str] = ()
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if buckets and table:
-        writer.bucketBy(buckets, *sort_by).sortBy(*sort_by).option("path", target).saveAsTable(table)
-    else:
-        writer.parquet(target)
+    writer.parquet(target)
+
+
+def store_divided(fact: DataFrame, dim: DataFrame, key: str, spread_by: str, buckets: int, target: str) -> tuple[DataFrame, DataFrame]:
+    """Store a fact and its dimension in buckets by the same key, so that joining them moves neither.
+
+    A key with more than one bucket's share of the fact would make one bucket, and
+    the task that reads it, too large.  Its fact rows are spread over ``buckets``
+    parts by ``spread_by``, and its dimension row is stored once for each part.  Both
+    tables therefore have a column ``part`` (0 for all other keys): join and group
+    by ``(key, part)``, then add up the few parts.  Returns the stored tables.
+    """
+    spark = fact.sparkSession
+    sizes = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = sizes.agg(F.sum("_rows")).first()[0] or 0
+    # At most as many keys as buckets can have more than one bucket's share.
+    large = F.broadcast(sizes.filter(F.col("_rows") * buckets > total).select(key, F.lit(True).alias("_large")))
+    part = F.when(F.col("_large"), F.pmod(F.xxhash64(spread_by), F.lit(buckets))).otherwise(0).cast("int")
+    parts = F.when(F.col("_large"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    divided = {"fact": fact.join(large, key, "left").withColumn("part", part).drop("_large"),
+               "dim": dim.join(large, key, "left").withColumn("part", F.explode(parts)).drop("_large")}
+    stored = []
+    for name, table in divided.items():
+        known_as = f"{name}_{uuid.uuid4().hex}"
+        (table.repartition(buckets, key, "part").write.bucketBy(buckets, key, "part").sortBy(key, "part")
+         .option("path", f"{target}/{name}").saveAsTable(known_as))
+        stored.append(spark.table(known_as))
+    return stored[0], stored[1]
 
 
 def _text(df: DataFrame, c: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.conform import month_start
 from ledgerloom.plans import (
     account_history, accounts, balances, build, customers, exchange, holders, loans, marts, nightly, parties, postings, reports,
-    restatements, revaluation, successions, warehouse,
+    restatements, revaluation, stored_answers, successions, warehouse,
 )
 from ledgerloom.plans.calendar import LAST_MONTH, PERIOD_END, PERIOD_START, YEAR_END
 from ledgerloom.session import scratch_path
@@ -537,6 +537,25 @@ def choose_stored_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse.choose_stored_aggregates(Tables(spark, base_dir))
 
 
+def active_accounts_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store mergeable monthly counts of active accounts and answer longer periods from them."""
+    path = scratch_path(spark, "monthly_activity")
+    stored_answers.store_monthly_activity(warehouse.fact_with_regions_t(spark, base_dir), path)
+    return stored_answers.active_accounts_by_period(spark.read.parquet(path))
+
+
+def turnover_by_account_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store posting fact and account dimension divided alike and sum up every account version."""
+    root = scratch_path(spark, "warehouse")
+    fact = warehouse.build_posting_fact(spark, base_dir, root)
+    return stored_answers.turnover_by_account_version(fact, warehouse.read_account_dimension(spark, root), f"{root}/divided")
+
+
+def measure_optimizations(spark: SparkSession, base_dir: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+    """What the stored summary, the file layout and the partial refresh save."""
+    return stored_answers.measure_optimizations(spark, base_dir, scratch_path(spark, "warehouse"), cutoff)
+
+
 def turnover_restatement_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reported against current regional turnover, with the causes of the difference."""
     return restatements.turnover_restatement_audit(Tables(spark, base_dir))

@@ -23,6 +23,8 @@ from ledgerloom.plans.balances import SNAPSHOT_COLUMNS, daily_balance_snapshot
 from ledgerloom.plans.parties import (
     PARTY_DIM_COLUMNS, party_core, party_dimension, party_key_map, quarantine_party_rows,
 )
+from ledgerloom.plans.postings import dedupe_postings
+from ledgerloom.session import scratch_path
 from ledgerloom.sources.publish import current_version, publish, publish_version
 from ledgerloom.sources.readers import Tables
 from ledgerloom.util import log
@@ -181,8 +183,11 @@ def refresh_turnover_aggregate_at(spark: SparkSession, base_dir: str, agg_path:
     rewrites the same partitions with the same rows.
     """
     months = touched_months(postings, batch)
-    fact = fact_with_regions_t(spark, base_dir, postings)
-    fresh = turnover_aggregate(fact.join(months, "month", "left_semi")).withColumn("is_tombstone", F.lit(False))
+    # Only postings that now belong to a touched month are converted and looked up again.
+    current = dedupe_postings(postings).join(months, month_start("booked_at") == months["month"], "left_semi")
+    staged = scratch_path(spark, "turnover_refresh")
+    publish(turnover_aggregate(fact_with_regions_t(spark, base_dir, current)).withColumn("is_tombstone", F.lit(False)), staged)
+    fresh = spark.read.parquet(staged)
     empty = months.join(fresh.select("month").distinct(), "month", "left_anti")
     tomb = empty.select(*[F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in AGG_GRAIN[:-1]], "month",
                         *[F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in AGG_COLUMNS[4:]],
