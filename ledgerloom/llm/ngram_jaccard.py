@@ -36,6 +36,7 @@ from ledgerloom.operators.graph import linked_components
 AXES = 16
 PAGE = 128
 PAGE_SHINGLES = 1 << 16
+SHARE = 100_000
 COLUMNS = 1 << 14
 SINGLE_BELOW = 32
 _U = np.uint64
@@ -176,16 +177,20 @@ def _may_link(counts_a: Column, counts_b: Column, size_a: Column, size_b: Column
 def _leaf_pages(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Pack the points into leaf pages of bounded size: ``page, n, corner, nodes, sets``.
 
-    Documents that share most groups with the same one lie side by side.
+    Documents that share most groups with the same one lie side by side.  Pages
+    are numbered from ids and sizes alone, a very large group in several shares; the sets
+    follow when the pages are known.
     """
     leaders = members.groupBy("key").agg(F.min("node").alias("leader"))
     near = (members.join(leaders, "key").groupBy("node", "leader").count()
             .groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
     above = near.select(F.col("node").alias("leader"), F.col("leader").alias("first"))
-    placed = sets.join(near.join(above, "leader", "left").select("node", F.coalesce("first", "leader").alias("first")), "node")
-    filled = F.sum(F.col("n") + PAGE_SHINGLES // PAGE).over(Window.partitionBy("first").orderBy("n", "node"))
-    return (placed.withColumn("page", F.xxhash64("first", F.floor(filled / PAGE_SHINGLES)))
-            .groupBy("page").agg(F.min("n").alias("n"), F.array(*[F.max(F.col("counts")[k]) for k in range(AXES)]).alias("corner"),
+    placed = sets.select("node", "n").join(near.join(above, "leader", "left").select("node", F.coalesce("first", "leader").alias("first")), "node")
+    shares = placed.groupBy("first").agg(F.ceil(F.count("node") / SHARE).alias("shares"))
+    placed = placed.join(shares, "first").withColumn("share", F.pmod(F.xxhash64("node"), F.col("shares")))
+    filled = F.sum(F.col("n") + PAGE_SHINGLES // PAGE).over(Window.partitionBy("first", "share").orderBy("n", "node"))
+    numbered = placed.select("node", F.xxhash64("first", "share", F.floor(filled / PAGE_SHINGLES)).alias("page"))
+    return (sets.join(numbered, "node").groupBy("page").agg(F.min("n").alias("n"), F.array(*[F.max(F.col("counts")[k]) for k in range(AXES)]).alias("corner"),
                                  F.collect_list(F.struct("node", "shingles")).alias("points"))
             .select("page", "n", "corner", F.col("points.node").alias("nodes"), F.col("points.shingles").alias("sets")))
 
