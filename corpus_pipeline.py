@@ -26,7 +26,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Delete passages that an earlier document has, and documents of which nothing is left."""
     left = drop_repeated_lines(docs).filter((F.col("removed_lines") == 0) | (F.trim("text") != ""))
-    return left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return left.select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
