@@ -37,6 +37,20 @@ class Tables:
         return read_table(self.spark, self.base_dir, name)
 
 
+def _json_records(spark: SparkSession, path: str, schema: T.StructType, options: dict) -> DataFrame:
+    """JSON lines with declared types; the raw text of records that don't fit is in the corrupt-record column."""
+    nested = (T.ArrayType, T.MapType, T.StructType)
+    written = T.StructType([f if isinstance(f.dataType, nested) else T.StructField(f.name, T.StringType()) for f in schema.fields])
+    written = written.add(CORRUPT_COLUMN, T.StringType())
+    lines = spark.read.text(path).filter(F.trim("value") != "")
+    records = lines.select("value", F.from_json("value", written, options).alias("r"))
+    typed = [F.col("r")[f.name].try_cast(f.dataType) for f in schema.fields]
+    fits = F.col("r")[CORRUPT_COLUMN].isNull()
+    for field, value in zip(schema.fields, typed):
+        fits = fits & (F.col("r")[field.name].isNull() | value.isNotNull())
+    return records.select(*[value.alias(f.name) for f, value in zip(schema.fields, typed)], F.when(~fits, F.col("value")).alias(CORRUPT_COLUMN))
+
+
 def read_source(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
                 options: dict | None = None, stage_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Read Parquet, CSV or JSON lines against a declared schema.
@@ -44,7 +58,8 @@ def read_source(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
     Returns ``(rows, rejects)``.  Text formats are parsed in PERMISSIVE mode
     with a corrupt-record column: a record with any value that fails its type
     is set aside in ``rejects`` (with its raw text in ``_corrupt_record``)
-    while the other records load.  Parquet carries its own types and yields
+    while the other records load.  JSON values may be written as text or as
+    numbers; both are cast to the declared type.  Parquet carries its own types and yields
     no rejects.
 
     Spark cannot split a raw text scan on the corrupt-record column alone,
@@ -62,7 +77,10 @@ def read_source(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
     if fmt == "csv":
         opts.update({"header": "true", "multiLine": "true", "escape": '"'})
     opts.update(options or {})
-    parsed = spark.read.schema(read_schema).options(**opts).format(fmt).load(path)
+    if fmt == "json":
+        parsed = _json_records(spark, path, schema, opts)
+    else:
+        parsed = spark.read.schema(read_schema).options(**opts).format(fmt).load(path)
     if stage_path:
         parsed.write.mode("errorifexists").parquet(stage_path)
         parsed = spark.read.parquet(stage_path)
