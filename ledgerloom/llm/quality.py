@@ -31,6 +31,8 @@ MARKS = 4
 REACH = 2
 HIDDEN = 32
 TOGETHER = 64
+#: Bytes of text at a time; half of what other operators take, as word pairs need more room.
+SLICE = 1 << 19
 _U = np.uint64
 
 _LETTER, _DIGIT, _SIGN = 1, 2, 3
@@ -71,7 +73,7 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     places, signs = _index_vectors()
     total = np.zeros(WORDS * WIDTH)
     for batch in batches:
-        for _, _, data, offsets in text_slices(batch.column(0)):
+        for _, _, data, offsets in text_slices(batch.column(0), SLICE):
             word, owner = _words(data, offsets)
             # Most neighbours meet again and again, so each pair of words is added once, times its count.
             pair = [(word[:-step] * WORDS + word[step:])[owner[step:] == owner[:-step]] for step in range(1, REACH + 1)]
@@ -173,7 +175,7 @@ def _temperature(z: np.ndarray, y: np.ndarray) -> float:
 def _features(vectors: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, j, data, offsets in text_slices(batch.column(1)):
+            for i, j, data, offsets in text_slices(batch.column(1), SLICE):
                 pooled = _pooled(data, offsets, vectors.value)
                 at = np.arange(j - i + 1, dtype=np.int32) * pooled.shape[1]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), pa.ListArray.from_arrays(pa.array(at), pa.array(pooled.reshape(-1)))],
@@ -216,7 +218,7 @@ def _scores(model: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            for i, j, data, offsets in text_slices(batch.column(at)):
+            for i, j, data, offsets in text_slices(batch.column(at), SLICE):
                 score = model.value.score(_pooled(data, offsets, model.value.vectors))
                 part = batch.slice(i, j - i)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score)], names=[*batch.schema.names, "score"])
