@@ -213,8 +213,8 @@ def check_constraints(df: DataFrame, checks: Mapping[str, tuple[str, Column]],
     * ``unique``: rule -> key columns; rows whose key occurs more than once
       (all such rows counted), via one grouped count.
     * ``foreign``: rule -> (child key, parent table, parent key); child rows
-      with a non-NULL key absent from the parent, via a left-anti join on
-      the distinct parent keys.
+      with a non-NULL key absent from the parent.  Child rows are counted
+      per key before they meet the parent keys in a left-anti join.
     Every rule yields a row, so empty input reports zeros.
     """
     spark = df.sparkSession
@@ -229,9 +229,9 @@ def check_constraints(df: DataFrame, checks: Mapping[str, tuple[str, Column]],
         parts.append(dup.select(F.lit(r).alias("rule"), F.lit("unique").alias("kind"), "violations"))
     for r, (child_key, parent, parent_key) in (foreign or {}).items():
         ck = F.col(child_key) if isinstance(child_key, str) else child_key
-        child = df.select(ck.alias("_fk")).filter(F.col("_fk").isNotNull())
+        child = df.select(ck.alias("_fk")).filter(F.col("_fk").isNotNull()).groupBy("_fk").agg(F.count(F.lit(1)).alias("_rows"))
         pk = parent.select(F.col(parent_key).alias("_fk")).distinct()
-        orphans = child.join(pk, "_fk", "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+        orphans = child.join(pk, "_fk", "left_anti").agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("violations"))
         parts.append(orphans.select(F.lit(r).alias("rule"), F.lit("foreign_key").alias("kind"), "violations"))
     out = parts[0]
     for p in parts[1:]:

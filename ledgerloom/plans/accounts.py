@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.conform import clean_code, clean_currency, date_key, month_start
-from ledgerloom.operators.core import latest, map_codes
+from ledgerloom.operators.core import conform, latest, map_codes
 from ledgerloom.operators.dimensions import UNKNOWN_KEY, dense_keys, scd2
 from ledgerloom.operators.facts import lookup_as_of
 from ledgerloom.operators.graph import hierarchy_closure
@@ -24,9 +24,7 @@ def distinct_changes(feed: DataFrame) -> DataFrame:
 
 def account_core(account_feed: DataFrame, code_map: DataFrame) -> DataFrame:
     """Conformed account change history, one row per distinct change_id."""
-    ch = distinct_changes(account_feed).withColumns({
-        "product_code": clean_code("product_code"), "branch_code": clean_code("branch_code"),
-        "currency": clean_currency("currency")})
+    ch = conform(distinct_changes(account_feed), {"product_code": clean_code, "branch_code": clean_code, "currency": clean_currency})
     ch = map_codes(ch, F.col("product_code"), code_map, system="CBS", domain="product", out_col="product_family")
     return ch.select("change_id", "account_id", "op", "changed_at", "extracted_at", "party_ref", "product_code",
                      "product_family", "currency", "branch_code", "status", "opened_on", "closed_on", "credit_limit",

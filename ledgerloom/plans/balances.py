@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.conform import month_start
 from ledgerloom.operators.core import latest, reconcile
-from ledgerloom.operators.olap import drill_across
+from ledgerloom.operators.olap import drill_across, semi_additive
 from ledgerloom.plans.postings import dedupe_postings
 
 SNAPSHOT_COLUMNS = ["account_id", "balance_date", "ledger_balance", "available_balance", "currency", "is_reported"]
@@ -46,6 +46,20 @@ def balance_on(balances: DataFrame, day: str) -> DataFrame:
     return latest(rep, "account_id", ["balance_date"]).select("account_id", "ledger_balance", "available_balance", "currency")
 
 
+def month_end_balances(balances: DataFrame, end: str) -> DataFrame:
+    """The rows of the daily snapshot that fall on the last day of a month.
+
+    Each report is spread over the month ends it stands for, not over all its days.
+    """
+    by_day = Window.partitionBy("account_id").orderBy("balance_date")
+    rep = balance_reports(balances).filter(F.col("balance_date") <= F.lit(end).cast("date"))
+    until = F.coalesce(F.date_sub(F.lead("balance_date").over(by_day), 1), F.lit(end).cast("date"))
+    rep = rep.select("account_id", "currency", "ledger_balance", F.col("balance_date").alias("since"), until.alias("until"))
+    months = F.sequence(F.trunc("since", "month"), F.trunc("until", "month"), F.expr("interval 1 month"))
+    ends = rep.select("account_id", "currency", "ledger_balance", "until", F.explode(months).alias("month"))
+    return ends.withColumn("balance_date", F.last_day("month")).filter(F.col("balance_date") <= F.col("until")).drop("until", "month")
+
+
 def average_daily_balance(snapshot: DataFrame) -> DataFrame:
     """Average, minimum and maximum daily balance per account, currency and month."""
     return (snapshot.groupBy("account_id", "currency", month_start("balance_date").alias("month"))
@@ -54,26 +68,23 @@ def average_daily_balance(snapshot: DataFrame) -> DataFrame:
                  F.min("ledger_balance").alias("min_balance"), F.max("ledger_balance").alias("max_balance")))
 
 
-def closing_balance_by_product(snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
+def closing_balance_by_product(month_ends: DataFrame, accounts: DataFrame) -> DataFrame:
     """Year-end balances: the closing day per account and year, then summed by product family and currency.
 
-    ``accounts`` has one row per account with ``product_family``.
+    ``month_ends`` comes from :func:`month_end_balances`; ``accounts`` has one
+    row per account with ``product_family``.
     """
-    per = (snapshot.groupBy("account_id", F.year("balance_date").alias("year"))
-           .agg(F.max_by(F.struct("ledger_balance", "currency"), "balance_date").alias("c")))
-    fam = accounts.select("account_id", "product_family")
-    j = per.join(fam, "account_id", "left")
-    return (j.groupBy("year", "product_family", F.col("c.currency").alias("currency"))
-            .agg(F.count(F.lit(1)).alias("accounts"), F.sum("c.ledger_balance").cast("decimal(38,2)").alias("closing_balance"))
-            .select(F.col("year").cast("int"), "product_family", "currency", "accounts", "closing_balance"))
+    named = month_ends.join(accounts.select("account_id", "product_family"), "account_id", "left")
+    closing = semi_additive(named, ["account_id"], F.year("balance_date"), ["product_family", "currency"], "ledger_balance", "balance_date")
+    return closing.select(F.col("_period").cast("int").alias("year"), "product_family", "currency", "accounts",
+                          F.col("balance").cast("decimal(38,2)").alias("closing_balance"))
 
 
-def drill_across_turnover_balances(postings: DataFrame, snapshot: DataFrame) -> DataFrame:
+def drill_across_turnover_balances(postings: DataFrame, month_ends: DataFrame) -> DataFrame:
     """Monthly posting turnover and month-end balances, aggregated apart and aligned on (month, currency)."""
     turnover = (dedupe_postings(postings).groupBy(month_start("booked_at").alias("month"), "currency")
                 .agg(F.count(F.lit(1)).alias("postings"), F.sum("amount").cast("decimal(38,2)").alias("net_amount")))
-    month_end = (snapshot.filter(F.col("balance_date") == F.last_day("balance_date"))
-                 .groupBy(month_start("balance_date").alias("month"), "currency")
+    month_end = (month_ends.groupBy(month_start("balance_date").alias("month"), "currency")
                  .agg(F.count(F.lit(1)).alias("balance_accounts"),
                       F.sum("ledger_balance").cast("decimal(38,2)").alias("closing_balance")))
     return drill_across([turnover, month_end], ["month", "currency"]).select(
@@ -96,8 +107,11 @@ def reconcile_balances_to_postings(balances: DataFrame, postings: DataFrame, tol
               .filter(F.col("_prev").isNotNull())
               .select("account_id", "month", (F.col("closing") - F.col("_prev")).cast("decimal(38,2)").alias("target_move")))
     currencies = rep.select("account_id", "currency").distinct()
-    p = dedupe_postings(postings).join(currencies, ["account_id", "currency"], "left_semi")
-    source = (p.groupBy("account_id", month_start(F.coalesce(F.col("value_date"), F.to_date("booked_at"))).alias("month"))
+    # Postings are summed per account, currency and month before they meet the balance currencies.
+    sums = (dedupe_postings(postings)
+            .groupBy("account_id", "currency", month_start(F.coalesce(F.col("value_date"), F.to_date("booked_at"))).alias("month"))
+            .agg(F.sum("amount").alias("amount")))
+    source = (sums.join(currencies, ["account_id", "currency"], "left_semi").groupBy("account_id", "month")
               .agg(F.sum("amount").cast("decimal(38,2)").alias("source_sum")))
     return reconcile(source, target, ["account_id", "month"], tolerance).select(
         "account_id", "month", "source_sum", "target_move", "status")

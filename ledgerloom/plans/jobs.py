@@ -424,26 +424,22 @@ def daily_balance_snapshot(spark: SparkSession, base_dir: str, end: str = YEAR_E
     return warehouse.build_daily_balance_snapshot(spark, base_dir, scratch_path(spark, "warehouse"), end)
 
 
-def _snapshot(t: Tables) -> DataFrame:
-    return balances.daily_balance_snapshot(t.balances, YEAR_END)
-
-
 def average_daily_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average daily balance per account and month."""
-    return balances.average_daily_balance(_snapshot(Tables(spark, base_dir)))
+    return balances.average_daily_balance(balances.daily_balance_snapshot(Tables(spark, base_dir).balances, YEAR_END))
 
 
 def closing_balance_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year-end closing balances by product family and currency."""
     t = Tables(spark, base_dir)
     acc = accounts.flatten_account_dimension(t.account_feed, t.code_map, t.branches)
-    return balances.closing_balance_by_product(_snapshot(t), acc)
+    return balances.closing_balance_by_product(balances.month_end_balances(t.balances, YEAR_END), acc)
 
 
 def drill_across_turnover_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly turnover and month-end balances aligned on month and currency."""
     t = Tables(spark, base_dir)
-    return balances.drill_across_turnover_balances(t.postings, _snapshot(t))
+    return balances.drill_across_turnover_balances(t.postings, balances.month_end_balances(t.balances, YEAR_END))
 
 
 def reconcile_balances_to_postings(spark: SparkSession, base_dir: str) -> DataFrame:

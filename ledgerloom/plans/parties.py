@@ -14,7 +14,7 @@ from ledgerloom.functions.conform import (
     income_is_bad, name_match_key, parse_flexible_date, parse_income, phone_digits,
 )
 from ledgerloom.functions.time import epoch_micros
-from ledgerloom.operators.core import latest, map_codes, normalize, state_as_of
+from ledgerloom.operators.core import integrate, latest, map_codes, normalize, state_as_of
 from ledgerloom.operators.dimensions import UNKNOWN_KEY, band, dense_keys, mini_dimension, scd1, scd2, scd3
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.sources.publish import publish
@@ -132,17 +132,11 @@ INTEGRATED_ATTRIBUTES = ["full_name", "birth_date", "segment", "city", "email",
 def integrate_parties(core: DataFrame) -> DataFrame:
     """One integrated record per taxpayer number from the current records of both systems.
 
-    Each attribute takes its first non-NULL value in priority order; one
-    grouped aggregation with ``min_by`` over the order struct, partially
-    aggregated map-side, so a taxpayer number shared by very many records
-    does not overload a task.
+    Each attribute takes its first non-NULL value in priority order.
     """
-    cur = current_records(core).filter(F.col("tax_id").isNotNull()).withColumn("_o", _priority())
-    aggs = [F.min_by(F.col(a), F.when(F.col(a).isNotNull(), F.col("_o"))).alias(a) for a in INTEGRATED_ATTRIBUTES]
-    aggs += [F.min_by(F.col("party_ref"), F.when(F.col("source_system") == s, F.col("_o"))).alias(f"{s.lower()}_ref")
-             for s in ("CBS", "CRM")]
-    return cur.groupBy("tax_id").agg(*aggs, F.count(F.lit(1)).alias("records")).select(
-        "tax_id", *INTEGRATED_ATTRIBUTES, "cbs_ref", "crm_ref", "records")
+    cur = current_records(core).filter(F.col("tax_id").isNotNull())
+    refs = {f"{s.lower()}_ref": F.when(F.col("source_system") == s, F.col("party_ref")) for s in ("CBS", "CRM")}
+    return integrate([cur.withColumns(refs)], "tax_id", [*INTEGRATED_ATTRIBUTES, *refs], order_by=[_priority()])
 
 
 def normalize_party_entities(core: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:

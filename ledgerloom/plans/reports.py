@@ -67,8 +67,8 @@ def duplicate_delivery_report(postings: DataFrame) -> DataFrame:
 def referential_orphans_report(t) -> DataFrame:
     """Orphan references across the source feeds, one row per relationship (always nine).
 
-    Each relationship is a left join of the child keys on the distinct
-    parent keys; branch codes are trimmed and upper-cased on both sides.
+    Child rows are counted per key, then joined to the distinct parent keys;
+    branch codes are trimmed and upper-cased on both sides.
     """
     cbs = t.party_feed.filter(F.col("source_system") == "CBS").select("party_ref")
     crm = t.party_feed.filter(F.col("source_system") == "CRM").select("party_ref")
@@ -96,10 +96,10 @@ def referential_orphans_report(t) -> DataFrame:
     out = None
     for name, child, parent in rels:
         p = parent.filter(F.col("k").isNotNull()).distinct().withColumn("_found", F.lit(True))
-        c = child.filter(F.col("k").isNotNull()).join(p, "k", "left")
+        c = child.filter(F.col("k").isNotNull()).groupBy("k").agg(F.count(F.lit(1)).alias("_rows")).join(p, "k", "left")
         orphan = F.col("_found").isNull()
-        r = c.agg(F.count(F.lit(1)).alias("child_rows"), F.count_if(orphan).alias("orphan_rows"),
-                  F.count_distinct(F.when(orphan, F.col("k"))).alias("orphan_keys")).select(
+        r = c.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("child_rows"), F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).alias("orphan_rows"),
+                  F.count_if(orphan).alias("orphan_keys")).select(
             F.lit(name).alias("relationship"), "child_rows", "orphan_rows", "orphan_keys")
         out = r if out is None else out.unionByName(r)
     return out

@@ -136,6 +136,19 @@ def test_read_source_sets_malformed_csv_rows_aside(spark, tmp_path):
     assert [r["_corrupt_record"] for r in bad.collect()] == ["abc,b"]
 
 
+def test_read_source_takes_json_values_as_text_or_numbers(spark, tmp_path):
+    from pyspark.sql import types as T
+    from ledgerloom.sources.readers import read_source
+    p = tmp_path / "in.json"
+    lines = ['{"id": "1", "price": "2.50", "day": "2024-02-29", "tags": ["a"]}', '{"id": 2, "price": 3.5, "day": null}', "",
+             '{"id": "3", "price": "n/a"}', '{"id": 4, "day": "2024-02-30"}', '{"id": 5, ']
+    p.write_text("\n".join(lines))
+    schema = T.StructType.fromDDL("id int, price decimal(9,2), day date, tags array<string>")
+    good, bad = read_source(spark, str(p), "json", schema)
+    assert [(r[0], str(r[1]), str(r[2]), r[3]) for r in rows(good, "id")] == [(1, "2.50", "2024-02-29", ["a"]), (2, "3.50", "None", None)]
+    assert sorted(r["_corrupt_record"] for r in bad.collect()) == sorted(lines[3:])
+
+
 def test_dense_keys_are_consecutive_and_independent_of_partitioning(spark):
     df = spark.range(0, 997).select((F.col("id") * 7919 % 997).alias("nk")).repartition(13)
     keyed = dimensions.dense_keys(df, ["nk"], "key", start=5, partitions=7)
