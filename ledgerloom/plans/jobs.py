@@ -21,7 +21,7 @@ from ledgerloom.plans.calendar import LAST_MONTH, PERIOD_END, PERIOD_START, YEAR
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.increments import extract_increment
 from ledgerloom.sources.jdbc import embedded_url
-from ledgerloom.sources.publish import publish, publish_version
+from ledgerloom.sources.publish import current_version, publish, publish_version
 from ledgerloom.sources.readers import Tables
 
 # ---------------------------------------------------------------- postings
@@ -233,7 +233,6 @@ def posting_transaction_fact(spark: SparkSession, base_dir: str, cutoff: str = "
 
 def scd2_late_change_merge(spark: SparkSession, base_dir: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
     """Merge changes extracted after ``cutoff`` into the dimension built before it; replace atomically."""
-    from ledgerloom.sources.publish import current_version, publish_version
     feed = Tables(spark, base_dir).account_feed
     cut = F.lit(cutoff).cast("timestamp_ntz")
     root = scratch_path(spark, "account_scd2")
@@ -335,11 +334,11 @@ def load_party_core(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_party_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Party changes that break the core's rules, with reasons (accepted rows are passed on)."""
+    """Party changes that break the core's rules, with reasons; accepted rows go on to the core load."""
     t = Tables(spark, base_dir)
     accepted, quarantined = parties.quarantine_party_rows(t.party_feed, t.code_map, t.branches)
     root = scratch_path(spark, "party_quarantine")
-    publish(accepted, f"{root}/accepted", mode="errorifexists")
+    parties.load_party_core_into(accepted, t.code_map, f"{root}/core", exists=False)
     publish(quarantined, f"{root}/quarantined", mode="errorifexists")
     q = spark.read.parquet(f"{root}/quarantined")
     parties.log.info("quarantine reasons: %s", {r["reason"]: r["count"] for r in parties.quarantine_report(q).collect()})
@@ -451,12 +450,15 @@ def reconcile_balances_to_postings(spark: SparkSession, base_dir: str) -> DataFr
 # ---------------------------------------------------------------- loans
 
 
-def loan_application_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the loan application accumulating snapshot."""
-    snap = loans.loan_application_milestones(Tables(spark, base_dir).loan_events)
-    path = scratch_path(spark, "loan_milestones")
-    publish(snap, path, mode="errorifexists")
-    return spark.read.parquet(path).select(*loans.MILESTONE_COLUMNS)
+def loan_application_milestones(spark: SparkSession, base_dir: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Publish the loan application snapshot, then update the applications with events loaded from ``cutoff`` on."""
+    events = Tables(spark, base_dir).loan_events
+    later = F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    root = scratch_path(spark, "loan_milestones")
+    publish_version(loans.loan_application_milestones(events.filter(~later)), root)
+    stored = spark.read.parquet(current_version(spark, root))
+    publish_version(loans.update_milestones(stored, events, events.filter(later)), root)
+    return spark.read.parquet(current_version(spark, root)).select(*loans.MILESTONE_COLUMNS)
 
 
 def loan_funnel_by_month(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -54,6 +54,16 @@ def loan_application_milestones(events: DataFrame) -> DataFrame:
         status.alias("status"))
 
 
+def update_milestones(snapshot: DataFrame, events: DataFrame, batch: DataFrame) -> DataFrame:
+    """The snapshot after a batch of events: applications that the batch names are rebuilt from all their events.
+
+    Other rows stay as they are; the same batch again changes nothing.
+    """
+    named = batch.select("application_id").distinct()
+    kept = snapshot.join(named, "application_id", "left_anti")
+    return kept.unionByName(loan_application_milestones(events.join(named, "application_id", "left_semi")))
+
+
 def loan_funnel_by_month(snapshot: DataFrame) -> DataFrame:
     """Applications per submission month and product reaching each stage, with approval rate."""
     s = snapshot.filter(F.col("submitted_at").isNotNull())

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.graph import connected_components, linked_components
 from ledgerloom.operators.olap import semi_additive
+from ledgerloom.plans.loans import loan_application_milestones, update_milestones
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.jdbc import _sql_type, embedded_url, read_jdbc, upsert_jdbc
 from ledgerloom.sources.publish import publish
+from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.streaming.loaders import read_party_core, stream_party_changes
 
 
@@ -60,3 +62,21 @@ def test_long_chains_are_one_component(spark):
     assert {r.component for r in linked_components(links).collect()} == {0}
     members = links.select(F.col("a").alias("node"), F.col("a").alias("group")).union(links.select("b", "a"))
     assert {r.component for r in connected_components(members).collect()} == {0}
+
+
+def test_late_loan_events_update_only_their_application(spark):
+    def event(n, application, stage, day):
+        values = {"event_id": n, "application_id": application, "stage": stage, "event_ts": dt.datetime(2024, 1, day), "party_ref": "C-1", "product_code": "P"}
+        return tuple(values.get(f.name) for f in SCHEMAS["loan_events"].fields)
+
+    first = [event(1, 1, "SUBMITTED", 1), event(2, 2, "SUBMITTED", 2)]
+    late = [event(3, 2, "SCORED", 1), event(4, 3, "SUBMITTED", 3), event(4, 3, "SUBMITTED", 3)]
+    events = spark.createDataFrame(first + late, SCHEMAS["loan_events"])
+    stored = loan_application_milestones(spark.createDataFrame(first, SCHEMAS["loan_events"]))
+    # A mark on the stored row shows that an application without new events is not rebuilt.
+    marked = stored.withColumn("product_code", F.lit("stored"))
+    batch = spark.createDataFrame(late, SCHEMAS["loan_events"])
+    once = update_milestones(marked, events, batch)
+    got = {r.application_id: (r.status, r.product_code) for r in once.collect()}
+    assert got == {1: ("SUBMITTED", "stored"), 2: ("SCORED", "P"), 3: ("SUBMITTED", "P")}
+    assert {r.application_id: (r.status, r.product_code) for r in update_milestones(once, events, batch).collect()} == got
