@@ -2,8 +2,8 @@
 
 Method: shortest-pack-first over the histogram of lengths.  A document longer
 than a sequence fills whole sequences; what is left of each document is
-placed by length, longest first, into the open packs with the least room
-that still fits, for all documents of that length at once.  The packs with equal
+placed by length, longest first, into the shortest open packs (those with
+the most room), for all documents of that length at once.  The packs with equal
 contents are one *pattern* with a count, so the plan depends on the number of
 different lengths only.  Documents then find their place by rank among those
 of their length.
@@ -12,7 +12,7 @@ of their length.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, insort
+from bisect import insort
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -31,8 +31,8 @@ _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 def plan_packs(histogram: Mapping[int, int], capacity: int) -> list[tuple[int, tuple[int, ...]]]:
     """Packing patterns as ``(count, lengths)`` for the given number of pieces of each length.
 
-    Longest pieces go first, each into the open packs with the least room
-    that fits; if there are none, new packs open.
+    Longest pieces go first, each into the shortest open pack; if even that
+    has no room for it, a new pack opens.
     """
     rooms: list[int] = []  # distinct room of the open patterns, sorted
     patterns: dict[int, list[tuple[int, tuple[int, ...]]]] = {}
@@ -46,8 +46,7 @@ def plan_packs(histogram: Mapping[int, int], capacity: int) -> list[tuple[int, t
     for length in sorted(histogram, reverse=True):
         left = histogram[length]
         while left:
-            k = bisect_left(rooms, length)
-            if k == len(rooms):
+            if not rooms or rooms[-1] < length:
                 fits = capacity // length
                 if left >= fits:
                     put(capacity - fits * length, left // fits, (length,) * fits)
@@ -56,10 +55,10 @@ def plan_packs(histogram: Mapping[int, int], capacity: int) -> list[tuple[int, t
                     put(capacity - left * length, 1, (length,) * left)
                     left = 0
                 continue
-            room = rooms[k]
+            room = rooms[-1]
             count, lengths = patterns[room].pop()
             if not patterns[room]:
-                del patterns[room], rooms[k]
+                del patterns[room], rooms[-1]
             used = min(count, left)
             if count > used:
                 put(room, count - used, lengths)
