@@ -72,17 +72,23 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     return codes
 
 
+def window_bytes(longest: int) -> int:
+    """Bytes that a code of ``longest`` bits can touch, wherever in a byte it begins."""
+    return (longest + 14) // 8
+
+
 def encode_block(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray]:
     """The ids' codes as one bit string, and the bit offset of every ``LANE``-th id."""
     sizes = lengths[ids]
     ends = np.cumsum(sizes)
     starts = ends - sizes
-    spread = codes[ids] << (24 - sizes - (starts & 7))
+    width = window_bytes(int(lengths.max(initial=1)))
+    spread = codes[ids] << (8 * width - sizes - (starts & 7))
     at = starts >> 3
     n = int(ends[-1] + 7 >> 3) if len(ids) else 0
-    out = np.zeros(n + 3)
-    for k in range(3):  # bits never overlap, so adding bytes joins them
-        out += np.bincount(at + k, weights=(spread >> (16 - 8 * k)) & 255, minlength=n + 3)
+    out = np.zeros(n + width)
+    for k in range(width):  # bits never overlap, so adding bytes joins them
+        out += np.bincount(at + k, weights=(spread >> (8 * (width - 1 - k))) & 255, minlength=n + width)
     return out[:n].astype(np.uint8).tobytes(), starts[::LANE]
 
 
@@ -100,15 +106,18 @@ class Decoder:
 
     def block(self, codes: bytes, lanes: np.ndarray, n: int) -> np.ndarray:
         """All ``n`` ids of a block, every lane one id at a time."""
-        data = np.frombuffer(codes + b"\0\0\0\0", np.uint8).astype(np.int64)
-        window = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
+        width = window_bytes(self.longest)
+        data = np.frombuffer(codes + bytes(width), np.uint8)
+        window = np.zeros(len(codes) + 1, np.int64)
+        for k in range(width):
+            window = (window << 8) | data[k:k + len(window)]
         out = np.zeros((LANE, len(lanes)), np.uint32)
         at = lanes.copy()
         last = n - (len(lanes) - 1) * LANE
         for k in range(min(LANE, n)):
             if k == last:
                 at = at[:-1]
-            bits = (window[at >> 3] >> (24 - self.longest - (at & 7))) & ((1 << self.longest) - 1)
+            bits = (window[at >> 3] >> (8 * width - self.longest - (at & 7))) & ((1 << self.longest) - 1)
             out[k, :len(at)] = self.ids[bits]
             at = at + self.steps[bits]
         return out.T.reshape(-1)[:n]
