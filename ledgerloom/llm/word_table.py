@@ -26,7 +26,7 @@ BLOCK_BYTES = 6 << 20
 SHARES = 512
 _U = np.uint64
 _WORDS = "block long, share int, words binary, n_bytes long"
-_TEXTS = "block long, doc_ids binary, counts binary, positions binary, n_words long, n_texts long"
+_TEXTS = "block long, doc_ids binary, unnamed binary, counts binary, positions binary, n_words long, n_texts long"
 _ENCODED = "block long, share int, sizes binary, ids binary, n_words long, n_ids long"
 
 
@@ -53,12 +53,13 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple]:
     def block(end: int) -> tuple:
         every = np.concatenate(hashes)
         per_text = np.concatenate(counts)
-        ids = batch.column(0).slice(begin, end - begin).fill_null(-1).to_numpy()
+        doc_ids = batch.column(0).slice(begin, end - begin)
+        ids = doc_ids.fill_null(-1).to_numpy()
         in_order = np.sum(every * (mix(np.arange(len(every), dtype=_U)) | _U(1)), keepdims=True)
         texts = np.sum(mix(ids.astype(np.int64).view(_U)) * (mix(per_text.astype(_U)) | _U(1)), keepdims=True)
         identity = mix(in_order + texts + _U(len(ids)))[0]
         distinct, example, which = np.unique(every, return_index=True, return_inverse=True)
-        return int(identity.view(np.int64)), ids, per_text, which.astype(np.uint32), distinct, example, spans
+        return int(identity.view(np.int64)), doc_ids, per_text, which.astype(np.uint32), distinct, example, spans
 
     for i, j, data, offsets in text_slices(batch.column(1)):
         words, starts, ends, first = word_spans(data, offsets, exact=True)
@@ -96,11 +97,12 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for identity, ids, counts, which, _, _, _ in _blocks(batch):
+        for identity, doc_ids, counts, which, _, _, _ in _blocks(batch):
+            unnamed = doc_ids.is_null().to_numpy(zero_copy_only=False).astype(np.uint8)
             yield pa.RecordBatch.from_pylist([{
-                "block": identity, "doc_ids": _packed(ids.astype(np.int64)), "counts": _packed(counts), "positions": _packed(which),
-                "n_words": len(which), "n_texts": len(ids)}],
-                schema=pa.schema([("block", pa.int64()), ("doc_ids", pa.binary()), ("counts", pa.binary()), ("positions", pa.binary()),
+                "block": identity, "doc_ids": _packed(doc_ids.fill_null(0).to_numpy()), "unnamed": _packed(unnamed), "counts": _packed(counts), "positions": _packed(which),
+                "n_words": len(which), "n_texts": len(doc_ids)}],
+                schema=pa.schema([("block", pa.int64()), ("doc_ids", pa.binary()), ("unnamed", pa.binary()), ("counts", pa.binary()), ("positions", pa.binary()),
                                   ("n_words", pa.int64()), ("n_texts", pa.int64())]))
 
 
@@ -145,7 +147,8 @@ def _join_by_position(texts: pa.Table, words: pa.Table) -> pa.Table:
         own = pool[np.arange(total[-1]) + np.repeat(start[which] - total[:-1], sizes)]
         at = total[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
         doc_ids = _unpacked(row["doc_ids"], "<i8", row["n_texts"])
-        out.append(pa.table({"doc_id": pa.array(doc_ids, mask=doc_ids == -1), "ids": pa.ListArray.from_arrays(pa.array(at), pa.array(own))}))
+        unnamed = _unpacked(row["unnamed"], "u1", row["n_texts"]).astype(bool)
+        out.append(pa.table({"doc_id": pa.array(doc_ids, mask=unnamed), "ids": pa.ListArray.from_arrays(pa.array(at), pa.array(own))}))
     return pa.concat_tables(out) if out else pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})
 
 
@@ -153,7 +156,7 @@ def bpe_encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", tex
     """Encode whole texts: ``doc_id, ids``, one row per input row.
 
     NULL counts as empty; an empty text has no ids.  Rows without an id keep
-    a NULL id (so does the id -1).
+    a NULL id.
     """
     definition = broadcast_definition(docs.sparkSession, tokenizer_file)
     named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

@@ -126,6 +126,13 @@ def test_encoding_and_decoding_match_the_tokenizer(docs, empty):
     assert bpe_encode(empty, TOKENIZER).count() == 0
 
 
+def test_encoding_keeps_missing_and_negative_document_ids(spark):
+    table = spark.createDataFrame([(None, "one"), (-1, "two words"), (0, "")], "doc_id long, text string").coalesce(1)
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    expected = {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in ((None, "one"), (-1, "two words"), (0, ""))}
+    assert {r.doc_id: r.ids for r in bpe_encode(table, TOKENIZER).collect()} == expected
+
+
 def test_words_that_differ_in_case_keep_their_own_ids(spark):
     # Some small letters compose with a following accent and their capitals do not, or the other way round.
     texts = ["H\u0331 h\u0331 J\u030c j\u030c", "j\u030c J\u030c h\u0331 H\u0331", "<|ENDOFTEXT|> <|endoftext|>", "The the THE"]
@@ -179,6 +186,13 @@ def test_codes_are_short_enough_and_decode(used):
     assert (Decoder(lengths).block(bits, lanes, len(ids)) == ids).all()
 
 
+def test_codes_of_a_large_vocabulary_decode():
+    lengths = code_lengths(np.ones(256_000, np.int64), 18)
+    ids = np.random.default_rng(0).permutation(256_000)
+    bits, lanes = encode_block(ids, lengths, canonical_codes(lengths))
+    assert (Decoder(lengths).block(bits, lanes, len(ids)) == ids).all()
+
+
 def test_token_files_give_back_all_ids(spark, docs, empty):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     path = scratch_path(spark, "tokens-under-test")
@@ -258,4 +272,5 @@ def test_packs_hold_every_id_once(docs, empty):
             at[p[key]] = p[offset] + p.length
         assert at == {i: n + 1 for i, n in tokens.items()} if total is None else max(at.values()) <= total
     assert plan_packs({5: 3, 3: 3, 2: 1}, 8) == [(3, (5, 3)), (1, (2,))]
+    assert sorted(plan_packs({6: 1, 5: 1, 2: 1}, 8)) == [(1, (5, 2)), (1, (6,))]  # the shortest pack comes first
     assert pack_documents(empty, TOKENIZER).count() == 0
