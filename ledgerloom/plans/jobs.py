@@ -9,6 +9,8 @@ arguments with the warehouse's standard values.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,25 +133,15 @@ def monthly_account_snapshot(spark: SparkSession, base_dir: str, last_month: str
 
 
 def nightly_incremental_load(spark: SparkSession, base_dir: str, first: str = "2023-01-01",
-                             last: str = "2025-04-01", every_months: int = 3) -> DataFrame:
-    """The watermark-driven load run on a schedule (one run interrupted and restarted).
+                             last: str = "2025-04-01") -> DataFrame:
+    """The watermark-driven load, run at every midnight from ``first`` through ``last``.
 
-    Runs fall every ``every_months`` months at midnight from ``first`` and
-    always include ``last``; any schedule gives the same final turnover,
-    since each run picks up exactly what the previous committed one left.
+    The run in the middle is stopped before it commits and then repeated.
     """
-    import datetime as dt
-    d = dt.date.fromisoformat(first)
-    stop = dt.date.fromisoformat(last)
-    times = []
-    while d < stop:
-        times.append(f"{d} 00:00:00")
-        m = d.month - 1 + every_months
-        d = dt.date(d.year + m // 12, m % 12 + 1, 1)
-    times.append(f"{stop} 00:00:00")
-    root = scratch_path(spark, "nightly_load")
-    return nightly.nightly_incremental_load(spark, Tables(spark, base_dir).postings, root, times,
-                                            interrupt_at=len(times) // 2)
+    start, days = dt.datetime.fromisoformat(first), (dt.date.fromisoformat(last) - dt.date.fromisoformat(first)).days
+    midnights = [start + dt.timedelta(days=k) for k in range(days + 1)]
+    return nightly.nightly_incremental_load(spark, Tables(spark, base_dir).postings, scratch_path(spark, "nightly_load"),
+                                            midnights, interrupt_at=midnights[days // 2])
 
 
 # ---------------------------------------------------------------- accounts

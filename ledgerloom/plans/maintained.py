@@ -20,13 +20,29 @@ from ledgerloom.operators.core import latest
 from ledgerloom.sources.publish import publish
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The file system of a path, and the path as that system takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _located(spark, path)
     return fs.exists(p)
 
 
+def create_marker(spark: SparkSession, folder: str, name: str) -> None:
+    """Create an empty file whose name says what is done."""
+    fs, p = _located(spark, f"{folder}/{name}")
+    fs.createNewFile(p)
+
+
+def marker_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of all markers in a folder; none if there is no such folder."""
+    fs, p = _located(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def with_tombstones(rows: DataFrame, touched: DataFrame, part_col: str) -> DataFrame:
     """Add one tombstone row for every touched partition value that has no rows."""
     rows = rows.withColumn("is_tombstone", F.lit(False))

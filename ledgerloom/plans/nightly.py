@@ -1,27 +1,37 @@
 """The nightly, watermark-driven posting load.
 
-Each run extracts the postings loaded after the last committed watermark
-and up to the run time, merges them into the maintained table of latest
-deliveries (partitioned by booking month), restates the account-month
-turnover of every month the batch touches, and only then commits the run
-time as the new watermark.  A run that stops before committing is simply
-repeated from the last committed watermark: merging the same rows again
-produces the same partitions.
+Each run stores the postings loaded after the last committed watermark and up
+to the run time as one increment, and only then commits the run time as the
+new watermark.  A run that stops before committing leaves an increment nobody
+reads, and is simply repeated from the last committed watermark.
+
+Committed increments wait until turnover is read, or until enough of them wait:
+then they are merged into the maintained table of latest deliveries
+(partitioned by booking month) and the account-month turnover of every month
+they touch is restated.  So a night costs one pass over its own rows, and what
+readers see always includes the last committed run.
 """
 
 from __future__ import annotations
 
-import time
+import datetime as dt
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.functions.conform import month_start
-from ledgerloom.plans.maintained import LatestTable, path_exists, read_aggregate, restate
+from ledgerloom.plans.maintained import LatestTable, create_marker, marker_names, path_exists, read_aggregate, restate
 from ledgerloom.plans.postings import POSTING_COLUMNS
 from ledgerloom.sources.increments import extract_increment
+from ledgerloom.sources.schemas import SCHEMAS
+
+TURNOVER_SCHEMA = "account_id bigint, currency string, month date, postings bigint, net_amount decimal(38,2)"
+STAMP = "%Y%m%dT%H%M%S%f"
+
 
-TURNOVER_COLUMNS = ["account_id", "currency", "month", "postings", "net_amount"]
 def turnover_measures() -> dict:
     return {"postings": F.count(F.lit(1)), "net_amount": F.sum("amount").cast("decimal(38,2)")}
 
@@ -32,58 +42,79 @@ def latest_postings(spark: SparkSession, root: str) -> LatestTable:
 
 
 class NightlyLoad:
-    """State of one maintained load: postings, turnover and the watermark log."""
+    """One maintained load: increments, postings, turnover and the marks of what is committed and merged.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A mark is an empty file whose name begins with its run time, so creating
+    it is one atomic step.  A new instance continues where the marks end.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, merge_after: int = 90):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.merge_after = merge_after
         self.postings = latest_postings(spark, self.root)
         self.turnover_path = f"{self.root}/turnover"
-        self.watermark_path = f"{self.root}/_watermarks"
+        merged = max(marker_names(spark, f"{self.root}/_merged"), default="")
+        committed = sorted(marker_names(spark, f"{self.root}/_committed"))
+        self.last = committed[-1] if committed else None
+        self.waiting = [name for name in committed if name > merged]
 
-    def committed_watermark(self):
+    def committed_watermark(self) -> dt.datetime | None:
         """The run time of the last committed run, or None before the first."""
-        if not path_exists(self.spark, self.watermark_path):
-            return None
-        return self.spark.read.parquet(self.watermark_path).agg(F.max("watermark")).first()[0]
-
-    def _commit(self, run_time: str) -> None:
-        entry = self.spark.range(1).select(F.lit(run_time).cast("timestamp_ntz").alias("watermark"),
-                                           F.lit(time.time_ns()).alias("committed_ns"))
-        entry.coalesce(1).write.mode("append").parquet(self.watermark_path)
+        return dt.datetime.strptime(self.last.split("-")[0], STAMP) if self.last else None
 
-    def run(self, source: DataFrame, run_time: str, commit: bool = True) -> int:
-        """One run: extract (watermark, run_time], merge, restate touched months, commit.
+    def run(self, source: DataFrame, run_time: dt.datetime, commit: bool = True) -> None:
+        """One run: store the rows of (watermark, run_time], then commit.
 
-        Returns the number of extracted rows.  With ``commit=False`` the
-        run stops just before committing (as a crash would).
+        A run up to a time that is already committed does nothing.  With
+        ``commit=False`` the run stops just before committing (as a crash would).
         """
         low = self.committed_watermark()
-        batch = extract_increment(source, "loaded_at", low, run_time).select(*POSTING_COLUMNS).cache()
-        n = batch.count()
-        if n:
+        if low is not None and run_time <= low:
+            return
+        name = f"{run_time.strftime(STAMP)}-{uuid.uuid4().hex}"
+        # Times without a zone are passed as text, so that no time zone of the machine shifts them.
+        rows = extract_increment(source, "loaded_at", low and str(low), str(run_time)).select(*POSTING_COLUMNS)
+        rows.write.parquet(f"{self.root}/increments/{name}")
+        if not commit:
+            return
+        create_marker(self.spark, f"{self.root}/_committed", name)
+        self.last = name
+        self.waiting.append(name)
+        if len(self.waiting) >= self.merge_after:
+            self.restate_touched_months()
+
+    def restate_touched_months(self) -> None:
+        """Merge the waiting increments and restate the months they touch; repeating it after a stop is harmless."""
+        if not self.waiting:
+            return
+        schema = StructType([SCHEMAS["postings"][c] for c in POSTING_COLUMNS])
+        batch = self.spark.read.schema(schema).parquet(*[f"{self.root}/increments/{name}" for name in self.waiting])
+        if not batch.isEmpty():
             staged = self.postings.merge(batch, f"{self.root}/_stage")
             restate(self.spark, self.turnover_path, staged, "month", ["account_id", "currency"], turnover_measures())
-        batch.unpersist()
-        if commit:
-            self._commit(run_time)
-        return n
+        create_marker(self.spark, f"{self.root}/_merged", self.waiting[-1])
+        self.waiting = []
 
     def turnover(self) -> DataFrame:
-        """The maintained account-month turnover."""
-        return read_aggregate(self.spark, self.turnover_path).select(*TURNOVER_COLUMNS)
+        """The account-month turnover as of the last committed run."""
+        self.restate_touched_months()
+        if not path_exists(self.spark, self.turnover_path):
+            return self.spark.createDataFrame([], TURNOVER_SCHEMA)
+        return read_aggregate(self.spark, self.turnover_path).select("account_id", "currency", "month", "postings", "net_amount")
 
 
-def nightly_incremental_load(spark: SparkSession, postings: DataFrame, root: str, run_times: list[str],
-                             interrupt_at: int | None = None) -> DataFrame:
+def nightly_incremental_load(spark: SparkSession, postings: DataFrame, root: str, run_times: Iterable[dt.datetime],
+                             interrupt_at: dt.datetime | None = None) -> DataFrame:
     """Run the load at each of ``run_times`` in order and return the maintained turnover.
 
-    With ``interrupt_at``, the run at that index stops before committing
-    and is then restarted, which must change nothing.
+    The run at ``interrupt_at`` stops before committing; the load is then
+    opened anew and the run repeated, which must change nothing.
     """
     load = NightlyLoad(spark, root)
-    for i, t in enumerate(run_times):
-        if interrupt_at is not None and i == interrupt_at:
-            load.run(postings, t, commit=False)
-        load.run(postings, t)
+    for run_time in run_times:
+        if run_time == interrupt_at:
+            load.run(postings, run_time, commit=False)
+            load = NightlyLoad(spark, root)
+        load.run(postings, run_time)
     return load.turnover()

@@ -13,6 +13,8 @@ from ledgerloom.plans.oracle import ORACLE_SQL
 from tests.compare import diff_rows, duckdb_rows
 
 DATASETS = ["sf0.001", "odd"]
+# The first run takes all that was loaded before it, so fewer nights still cover all postings.
+ARGUMENTS = {"nightly_incremental_load": {"first": "2024-12-15"}}
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
@@ -21,7 +23,7 @@ def test_matches_reference_sql(spark, data_root, name, dataset):
     base = os.path.join(data_root, dataset)
     if not os.path.exists(base):
         pytest.skip(f"no {dataset} tables")
-    df = getattr(jobs, name)(spark, base)
+    df = getattr(jobs, name)(spark, base, **ARGUMENTS.get(name, {}))
     cols, expected = duckdb_rows(base, ORACLE_SQL[name])
     assert cols == df.columns
     problem = diff_rows([tuple(r) for r in df.collect()], expected)
