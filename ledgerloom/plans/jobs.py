@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.conform import month_start
 from ledgerloom.plans import (
-    account_history, accounts, balances, build, customers, exchange, holders, loans, marts, nightly, parties, postings, reports,
+    account_history, accounts, balances, build, customers, exchange, holders, interest, loans, marts, nightly, parties, postings, reports,
     restatements, revaluation, stored_answers, successions, warehouse,
 )
 from ledgerloom.plans.calendar import LAST_MONTH, PERIOD_END, PERIOD_START, YEAR_END
@@ -566,6 +566,12 @@ def fx_revaluation_daily(spark: SparkSession, base_dir: str, end: str = YEAR_END
     return revaluation.fx_revaluation_daily(t.balances, t.fx_rates, end)
 
 
+def monthly_interest_accrual(spark: SparkSession, base_dir: str, end: str = YEAR_END) -> DataFrame:
+    """Interest per account and month from each day's balance and rate."""
+    t = Tables(spark, base_dir)
+    return interest.monthly_interest_accrual(t.balances, t.account_feed, end)
+
+
 def turnover_by_customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Turnover by the customer's segment, income band and age band at booking time."""
     return customers.turnover_by_customer_profile(Tables(spark, base_dir))

@@ -10,6 +10,7 @@ import pytest
 from ledgerloom.operators.graph import chain_ends
 from ledgerloom.operators.tuning import choose_aggregates, grouping_sizes
 from ledgerloom.plans import jobs
+from ledgerloom.plans.interest import MONTHLY_INTEREST_SQL, monthly_interest_accrual
 from ledgerloom.plans.restatements import RESTATEMENT_SQL, turnover_restatement_audit
 from ledgerloom.plans.revaluation import FX_REVALUATION_SQL, fx_revaluation_daily
 from ledgerloom.plans.successions import REASSIGNED_POSTINGS_SQL, branches_in_charge
@@ -17,6 +18,7 @@ from ledgerloom.sources.schemas import SCHEMAS
 from tests.compare import check_against_sql
 
 SQL = {"fx_revaluation_daily": FX_REVALUATION_SQL, "closed_branch_reassignment": REASSIGNED_POSTINGS_SQL,
+       "monthly_interest_accrual": MONTHLY_INTEREST_SQL,
        "turnover_restatement_audit": RESTATEMENT_SQL}
 
 
@@ -128,3 +130,14 @@ def test_summaries_are_chosen_like_a_plain_search(spark, data_root):
     assert len(got) == 32 and sizes[()] == 1
     wanted = {s: (i, saved) for i, (s, saved) in enumerate(_cheapest_steps(sizes))}
     assert {s: (r.step, r.saved_rows) for s, r in zip(sizes, got) if r.step is not None} == wanted
+
+
+def test_interest_follows_balance_and_rate_day_by_day(spark):
+    # Made-up balances and rates: 10 days at 36.5 %, 10 on a negative balance, then a deleted account without a rate.
+    balances = _table(spark, "balances", *[{"account_id": 1, "balance_date": dt.date(2023, 1, day), "ledger_balance": Decimal(amount), "currency": "RUB",
+                                            "reported_at": _time("2023-02-01")} for day, amount in ((1, 1000), (11, -500), (11, -500))])
+    feed = _table(spark, "account_feed", *[{"account_id": 1, "change_id": n, "op": op, "changed_at": _time(at), "rate_pct": Decimal("36.5")}
+                                           for n, op, at in ((1, "I", "2022-12-31 23:00"), (2, "D", "2023-01-21 12:00"))])
+    rows = monthly_interest_accrual(balances, feed, "2023-02-03").orderBy("month").collect()
+    assert [(r.month.month, r.days, r.rated_days, r.interest) for r in rows] == [(1, 31, 20, Decimal("5.00")), (2, 3, 0, Decimal("0.00"))]
+    assert monthly_interest_accrual(balances.limit(0), feed, "2023-02-03").count() == 0
