@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.conform import month_start
 from ledgerloom.plans import (
-    account_history, accounts, balances, build, customers, exchange, holders, interest, loans, marts, nightly, parties, postings, reports,
+    account_history, accounts, balances, build, customers, erasure, exchange, holders, interest, loans, marts, nightly, parties, postings, reports,
     restatements, revaluation, stored_answers, successions, warehouse,
 )
 from ledgerloom.plans.calendar import LAST_MONTH, PERIOD_END, PERIOD_START, YEAR_END
@@ -337,6 +337,15 @@ def quarantine_party_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return q.select("change_id", "source_system", "party_ref", "reasons")
 
 
+def erase_deleted_parties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Party history without personal data of deleted parties, loaded twice (the replay brings nothing back)."""
+    t = Tables(spark, base_dir)
+    archive = erasure.PartyArchive(spark, scratch_path(spark, "party_archive"))
+    for _ in range(2):
+        archive.load(t.party_feed, t.code_map, t.branches)
+    return archive.read("history").select(*parties.PARTY_CORE_COLUMNS, "erased")
+
+
 def integrate_parties(spark: SparkSession, base_dir: str) -> DataFrame:
     """One integrated party per taxpayer number."""
     return parties.integrate_parties(_party_core(Tables(spark, base_dir)))

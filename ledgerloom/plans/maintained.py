@@ -31,6 +31,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; only for folders that the calling job wrote itself in the same run."""
+    fs, p = _located(spark, path)
+    fs.delete(p, True)
+
+
 def create_marker(spark: SparkSession, folder: str, name: str) -> None:
     """Create an empty file whose name says what is done."""
     fs, p = _located(spark, f"{folder}/{name}")

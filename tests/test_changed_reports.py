@@ -10,14 +10,17 @@ import pytest
 from ledgerloom.operators.graph import chain_ends
 from ledgerloom.operators.tuning import choose_aggregates, grouping_sizes
 from ledgerloom.plans import jobs
+from ledgerloom.plans.erasure import ERASED_HISTORY_SQL, PartyArchive
 from ledgerloom.plans.interest import MONTHLY_INTEREST_SQL, monthly_interest_accrual
 from ledgerloom.plans.restatements import RESTATEMENT_SQL, turnover_restatement_audit
 from ledgerloom.plans.revaluation import FX_REVALUATION_SQL, fx_revaluation_daily
 from ledgerloom.plans.successions import REASSIGNED_POSTINGS_SQL, branches_in_charge
+from ledgerloom.session import scratch_path
 from ledgerloom.sources.schemas import SCHEMAS
 from tests.compare import check_against_sql
 
 SQL = {"fx_revaluation_daily": FX_REVALUATION_SQL, "closed_branch_reassignment": REASSIGNED_POSTINGS_SQL,
+       "erase_deleted_parties": ERASED_HISTORY_SQL,
        "monthly_interest_accrual": MONTHLY_INTEREST_SQL,
        "turnover_restatement_audit": RESTATEMENT_SQL}
 
@@ -141,3 +144,20 @@ def test_interest_follows_balance_and_rate_day_by_day(spark):
     rows = monthly_interest_accrual(balances, feed, "2023-02-03").orderBy("month").collect()
     assert [(r.month.month, r.days, r.rated_days, r.interest) for r in rows] == [(1, 31, 20, Decimal("5.00")), (2, 3, 0, Decimal("0.00"))]
     assert monthly_interest_accrual(balances.limit(0), feed, "2023-02-03").count() == 0
+
+
+def test_a_later_deletion_erases_what_is_stored(spark, data_root):
+    # Made-up persons: 1 is deleted after the first load, 2 is deleted and inserted again.
+    def change(n, ref, op, day):
+        return {"change_id": n, "source_system": "CRM", "party_ref": ref, "op": op, "changed_at": _time(f"2024-01-{day:02}"),
+                "extracted_at": _time(f"2024-01-{day:02}"), "full_name": f"Name {ref}", "email": f"{ref}@example.org", "birth_date": "no date"}
+    first = [change(1, "1", "I", 1), change(2, "2", "I", 1), change(3, "2", "D", 2), change(4, "2", "I", 3)]
+    later = [change(5, "1", "D", 9), change(6, "1", "U", 5), first[0]]
+    lookups = [spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet") for name in ("code_map", "branches")]
+    archive = PartyArchive(spark, scratch_path(spark, "archive"))
+    assert archive.load(_table(spark, "party_feed", *first), *lookups) == {"records": 0, "changes": 0}
+    before = dict(archive.folders)
+    assert archive.load(_table(spark, "party_feed", *later), *lookups) == {"records": 1, "changes": 3}
+    for table in ("history", "quarantined"):
+        assert not os.path.exists(before[table])
+        assert {r.change_id: r.email is None for r in archive.read(table).collect()} == {1: True, 2: False, 3: False, 4: False, 5: True, 6: True}
