@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.conform import month_start
 from ledgerloom.plans import (
     account_history, accounts, balances, build, customers, erasure, exchange, holders, interest, loans, marts, nightly, parties, postings, reports,
-    restatements, revaluation, stored_answers, successions, warehouse,
+    restatements, revaluation, stored_answers, successions, warehouse, withdrawals,
 )
 from ledgerloom.plans.calendar import LAST_MONTH, PERIOD_END, PERIOD_START, YEAR_END
 from ledgerloom.session import scratch_path
@@ -581,6 +581,16 @@ def monthly_interest_accrual(spark: SparkSession, base_dir: str, end: str = YEAR
     return interest.monthly_interest_accrual(t.balances, t.account_feed, end)
 
 
+def withdraw_faulty_load(spark: SparkSession, base_dir: str, low: str = "2024-06-03", high: str = "2024-06-10") -> DataFrame:
+    """Turnover figures that change when a faulty load is withdrawn (twice: the second time changes nothing)."""
+    published = withdrawals.TurnoverTables(Tables(spark, base_dir), scratch_path(spark, "withdrawal"))
+    published.build()
+    before = published.read("aggregate")
+    for _ in range(2):
+        published.withdraw(low, high)
+    return withdrawals.changed_turnover(before, published.read("aggregate"))
+
+
 def turnover_by_customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Turnover by the customer's segment, income band and age band at booking time."""
     return customers.turnover_by_customer_profile(Tables(spark, base_dir))

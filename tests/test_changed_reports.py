@@ -15,14 +15,16 @@ from ledgerloom.plans.interest import MONTHLY_INTEREST_SQL, monthly_interest_acc
 from ledgerloom.plans.restatements import RESTATEMENT_SQL, turnover_restatement_audit
 from ledgerloom.plans.revaluation import FX_REVALUATION_SQL, fx_revaluation_daily
 from ledgerloom.plans.successions import REASSIGNED_POSTINGS_SQL, branches_in_charge
+from ledgerloom.plans.withdrawals import WITHDRAWN_LOAD_SQL, TurnoverTables
 from ledgerloom.session import scratch_path
+from ledgerloom.sources.readers import Tables
 from ledgerloom.sources.schemas import SCHEMAS
 from tests.compare import check_against_sql
 
 SQL = {"fx_revaluation_daily": FX_REVALUATION_SQL, "closed_branch_reassignment": REASSIGNED_POSTINGS_SQL,
        "erase_deleted_parties": ERASED_HISTORY_SQL,
        "monthly_interest_accrual": MONTHLY_INTEREST_SQL,
-       "turnover_restatement_audit": RESTATEMENT_SQL}
+       "turnover_restatement_audit": RESTATEMENT_SQL, "withdraw_faulty_load": WITHDRAWN_LOAD_SQL}
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
@@ -161,3 +163,15 @@ def test_a_later_deletion_erases_what_is_stored(spark, data_root):
     for table in ("history", "quarantined"):
         assert not os.path.exists(before[table])
         assert {r.change_id: r.email is None for r in archive.read(table).collect()} == {1: True, 2: False, 3: False, 4: False, 5: True, 6: True}
+
+
+def test_later_loads_keep_withdrawn_postings_out(spark, data_root):
+    tables = Tables(spark, os.path.join(data_root, "sf0.001"))
+    published = TurnoverTables(tables, scratch_path(spark, "withdrawn"))
+    published.build()
+    published.withdraw("2024-06-03", "2024-06-10")
+    after = sorted(published.read("aggregate").select("month", "postings", "rub_sum").collect())
+    faulty = tables.postings.filter("loaded_at >= '2024-06-03' AND loaded_at < '2024-06-10'")
+    assert 0 < faulty.count() == tables.postings.count() - published.accepted(tables.postings).count()
+    published.build()
+    assert sorted(published.read("aggregate").select("month", "postings", "rub_sum").collect()) == after
