@@ -4,6 +4,7 @@ product sits in the mart queries."""
 
 import os
 
+from ledgerloom.operators.facts import lookup_as_of
 from ledgerloom.plans import jobs
 
 
@@ -35,3 +36,15 @@ def test_dedupe_limits_rows_per_key_before_the_shuffle(spark, data_root):
 def test_fx_lookup_is_an_equi_join(spark, data_root):
     plan = _plan(jobs.fx_convert_postings(spark, os.path.join(data_root, "sf0.001")))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_long_valid_versions_of_a_stored_dimension_are_not_broadcast(spark, tmp_path):
+    # The stored file is tiny, but each version covers 600 months and becomes as many rows in the lookup.
+    path = str(tmp_path / "versions")
+    spark.sql("""SELECT id AS member, id * 10 AS version_key, TIMESTAMP_NTZ'1975-01-01 00:00:00' AS valid_from,
+                 TIMESTAMP_NTZ'2025-01-01 00:00:00' AS valid_to FROM range(100)""").write.parquet(path)
+    facts = spark.sql("SELECT id AS member, TIMESTAMP_NTZ'2024-05-06 07:08:09' AS ts FROM range(101)")
+    found = lookup_as_of(facts, spark.read.parquet(path), "member", "ts", take=["version_key"])
+    assert "BroadcastHashJoin" not in _plan(found)
+    assert sorted(map(tuple, found.select("member", "version_key").collect())) == [(i, i * 10 if i < 100 else None) for i in range(101)]
+    assert "BroadcastHashJoin" not in _plan(found)
