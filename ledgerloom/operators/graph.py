@@ -64,6 +64,10 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
                  .filter(F.col("g").isNotNull()).distinct())
     labels = _cut(memberships.select(F.col(node).alias("n")).distinct().select("n", F.col("n").alias("label")))
 
+    # A checkpoint keeps the size estimate of its source, and compressed files are far smaller than their
+    # rows: without the hint every round would broadcast the edges.
+    edges = edges.hint("merge")
+
     def offers(current: DataFrame) -> DataFrame:
         least = edges.join(current, "n").groupBy("g").agg(F.min("label").alias("least"))
         return edges.join(least, "g").groupBy("n").agg(F.min("least").alias("heard"))

@@ -59,7 +59,8 @@ def household_groups(holders: DataFrame) -> DataFrame:
                                 "node", "group")
     comp = comp.select(F.col("node").alias("party_ref"), F.col("component").alias("household_id"))
     members = comp.groupBy("household_id").agg(F.count(F.lit(1)).alias("members"))
-    accounts = (h.join(comp, "party_ref").select("household_id", "account_id").distinct()
+    # The size of the compressed file says little about the size of its rows, so they are not left to be broadcast.
+    accounts = (h.hint("merge").join(comp, "party_ref").select("household_id", "account_id").distinct()
                 .groupBy("household_id").agg(F.count(F.lit(1)).alias("accounts")))
     return comp.join(members, "household_id").join(accounts, "household_id").select(
         "party_ref", "household_id", "members", "accounts")

@@ -4,6 +4,7 @@ product sits in the mart queries."""
 
 import os
 
+from ledgerloom.operators import graph
 from ledgerloom.operators.facts import lookup_as_of
 from ledgerloom.plans import jobs
 
@@ -48,3 +49,14 @@ def test_long_valid_versions_of_a_stored_dimension_are_not_broadcast(spark, tmp_
     assert "BroadcastHashJoin" not in _plan(found)
     assert sorted(map(tuple, found.select("member", "version_key").collect())) == [(i, i * 10 if i < 100 else None) for i in range(101)]
     assert "BroadcastHashJoin" not in _plan(found)
+
+
+def test_components_do_not_broadcast_the_edges(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "memberships")
+    spark.sql("SELECT id AS node, id div 2 AS group FROM range(20)").write.parquet(path)
+    plans, cut = [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: plans.append(_plan(df)) or cut(df))
+    found = graph.connected_components(spark.read.parquet(path)).collect()
+    assert sorted(map(tuple, found)) == [(i, i - i % 2) for i in range(20)]
+    rounds = [p for p in plans if "Join [g#" in p]
+    assert rounds and not any("BroadcastHashJoin [g#" in p for p in rounds)
