@@ -8,8 +8,10 @@ reads, and is simply repeated from the last committed watermark.
 Committed increments wait until turnover is read, or until enough of them wait:
 then they are merged into the maintained table of latest deliveries
 (partitioned by booking month) and the account-month turnover of every month
-they touch is restated.  So a night costs one pass over its own rows, and what
-readers see always includes the last committed run.
+they touch is restated.  What readers see always includes the last committed run.
+
+A load over many nights first stores the feed by day of loading, so that each
+night reads its own rows and not the whole feed.
 """
 
 from __future__ import annotations
@@ -26,10 +28,12 @@ from ledgerloom.functions.conform import month_start
 from ledgerloom.plans.maintained import LatestTable, create_marker, marker_names, path_exists, read_aggregate, restate
 from ledgerloom.plans.postings import POSTING_COLUMNS
 from ledgerloom.sources.increments import extract_increment
+from ledgerloom.sources.publish import publish
 from ledgerloom.sources.schemas import SCHEMAS
 
 TURNOVER_SCHEMA = "account_id bigint, currency string, month date, postings bigint, net_amount decimal(38,2)"
 STAMP = "%Y%m%dT%H%M%S%f"
+LOAD_DAY = "load_day"
 
 
 def turnover_measures() -> dict:
@@ -41,6 +45,13 @@ def latest_postings(spark: SparkSession, root: str) -> LatestTable:
     return LatestTable(spark, f"{root}/postings", "posting_id", "loaded_at", "month", month_start("booked_at"))
 
 
+def by_load_day(postings: DataFrame, path: str) -> DataFrame:
+    """Store a postings feed in one folder per day of loading and return it with its ``load_day``."""
+    feed = postings.select(*POSTING_COLUMNS).withColumn(LOAD_DAY, F.to_date("loaded_at"))
+    publish(feed, path, [LOAD_DAY])
+    return postings.sparkSession.read.schema(feed.schema).parquet(path)
+
+
 class NightlyLoad:
     """One maintained load: increments, postings, turnover and the marks of what is committed and merged.
 
@@ -66,6 +77,7 @@ class NightlyLoad:
     def run(self, source: DataFrame, run_time: dt.datetime, commit: bool = True) -> None:
         """One run: store the rows of (watermark, run_time], then commit.
 
+        A ``source`` from :func:`by_load_day` is read only for the days of that window.
         A run up to a time that is already committed does nothing.  With
         ``commit=False`` the run stops just before committing (as a crash would).
         """
@@ -74,7 +86,8 @@ class NightlyLoad:
             return
         name = f"{run_time.strftime(STAMP)}-{uuid.uuid4().hex}"
         # Times without a zone are passed as text, so that no time zone of the machine shifts them.
-        rows = extract_increment(source, "loaded_at", low and str(low), str(run_time)).select(*POSTING_COLUMNS)
+        day_col = LOAD_DAY if LOAD_DAY in source.columns else None
+        rows = extract_increment(source, "loaded_at", low and str(low), str(run_time), day_col).select(*POSTING_COLUMNS)
         rows.write.parquet(f"{self.root}/increments/{name}")
         if not commit:
             return
@@ -112,9 +125,10 @@ def nightly_incremental_load(spark: SparkSession, postings: DataFrame, root: str
     opened anew and the run repeated, which must change nothing.
     """
     load = NightlyLoad(spark, root)
+    feed = by_load_day(postings, f"{load.root}/feeds/{uuid.uuid4().hex}")
     for run_time in run_times:
         if run_time == interrupt_at:
-            load.run(postings, run_time, commit=False)
+            load.run(feed, run_time, commit=False)
             load = NightlyLoad(spark, root)
-        load.run(postings, run_time)
+        load.run(feed, run_time)
     return load.turnover()

@@ -3,8 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
-from ledgerloom.plans.nightly import NightlyLoad, nightly_incremental_load
+from ledgerloom.plans.nightly import LOAD_DAY, NightlyLoad, by_load_day, nightly_incremental_load
 from ledgerloom.session import scratch_path
+from ledgerloom.sources.increments import extract_increment
 from ledgerloom.sources.schemas import SCHEMAS
 
 NIGHTS = [dt.datetime(2024, 3, 1) + dt.timedelta(days=k) for k in range(6)]
@@ -52,3 +53,12 @@ def test_a_load_without_postings_is_empty(spark):
     load = NightlyLoad(spark, scratch_path(spark, "no-postings"))
     load.run(_postings(spark, []), NIGHTS[0])
     assert load.turnover().count() == 0 and load.committed_watermark() == NIGHTS[0]
+
+
+def test_a_night_reads_only_the_days_it_loads(spark):
+    feed = by_load_day(_postings(spark, DELIVERIES), scratch_path(spark, "feed"))
+    rows = extract_increment(feed, "loaded_at", str(NIGHTS[2]), str(NIGHTS[3]), LOAD_DAY)
+    assert [r.posting_id for r in rows.collect()] == [3]
+    assert len(feed.inputFiles()) > 1
+    scan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "load_day" in scan.split("PartitionFilters: [")[1].split("]")[0]
