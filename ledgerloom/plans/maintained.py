@@ -49,10 +49,14 @@ def marker_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
 
 
-def with_tombstones(rows: DataFrame, touched: DataFrame, part_col: str) -> DataFrame:
-    """Add one tombstone row for every touched partition value that has no rows."""
+def with_tombstones(rows: DataFrame, touched: DataFrame, part_col: str, stored: DataFrame | None = None) -> DataFrame:
+    """Add one tombstone row for every touched partition value that has no rows.
+
+    ``stored`` is a table with the partition values of ``rows`` that is read
+    faster than ``rows`` are computed a second time.
+    """
     rows = rows.withColumn("is_tombstone", F.lit(False))
-    empty = touched.join(rows.select(part_col).distinct(), part_col, "left_anti")
+    empty = touched.join((rows if stored is None else stored).select(part_col).distinct(), part_col, "left_anti")
     tomb = empty.select(*[(F.col(c) if c == part_col else F.lit(None).cast(rows.schema[c].dataType)).alias(c)
                           for c in rows.columns if c != "is_tombstone"], F.lit(True).alias("is_tombstone"))
     return rows.unionByName(tomb)
@@ -85,19 +89,23 @@ class LatestTable:
         partitions.
         """
         batch = batch.withColumn(self.part_col, self.part_expr)
+        stage = f"{stage_root.rstrip('/')}/{uuid.uuid4().hex}"
         have = self.exists()
+        touched = batch.select(self.part_col)
         if have:
             current = self.read()
             earlier = current.join(batch.select(self.key).distinct(), self.key, "left_semi").select(self.part_col)
-            touched = batch.select(self.part_col).unionByName(earlier).distinct()
+            touched = touched.unionByName(earlier)
+        # Both tables are used more than once, so each is computed once and stored.
+        publish(touched.distinct(), f"{stage}-touched")
+        touched = self.spark.read.parquet(f"{stage}-touched")
+        rows = batch
+        if have:
             old = current.join(touched, self.part_col, "left_semi")
-            merged = latest(old.unionByName(batch.select(*old.columns)), self.key, [self.order_col])
-        else:
-            touched = batch.select(self.part_col).distinct()
-            merged = latest(batch, self.key, [self.order_col])
-        stage = f"{stage_root.rstrip('/')}/{uuid.uuid4().hex}"
-        publish(with_tombstones(merged, touched, self.part_col), stage, [self.part_col], mode="errorifexists")
-        staged = self.spark.read.parquet(stage)
+            rows = old.unionByName(batch.select(*old.columns))
+        merged = latest(rows, self.key, [self.order_col])
+        publish(merged, stage, [self.part_col], mode="errorifexists")
+        staged = with_tombstones(self.spark.read.schema(merged.schema).parquet(stage), touched, self.part_col)
         publish(staged, self.path, [self.part_col], mode="replace_partitions" if have else "errorifexists")
         return staged
 
@@ -108,7 +116,7 @@ def restate(spark: SparkSession, path: str, staged: DataFrame, part_col: str, by
     live = staged.filter(~F.col("is_tombstone"))
     agg = live.groupBy(*by, part_col).agg(*[m.alias(n) for n, m in measures.items()])
     touched = staged.select(part_col).distinct()
-    publish(with_tombstones(agg, touched, part_col), path, [part_col],
+    publish(with_tombstones(agg, touched, part_col, live), path, [part_col],
             mode="replace_partitions" if path_exists(spark, path) else "errorifexists")
 
 

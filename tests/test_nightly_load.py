@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from ledgerloom.plans.nightly import LOAD_DAY, NightlyLoad, by_load_day, nightly_incremental_load
+from ledgerloom.plans.nightly import LOAD_DAY, NightlyLoad, by_load_day, latest_postings, nightly_incremental_load
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.increments import extract_increment
 from ledgerloom.sources.schemas import SCHEMAS
@@ -62,3 +62,20 @@ def test_a_night_reads_only_the_days_it_loads(spark):
     assert len(feed.inputFiles()) > 1
     scan = rows._jdf.queryExecution().executedPlan().toString()
     assert "load_day" in scan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_merging_reads_the_batch_three_times_at_most(spark):
+    root = scratch_path(spark, "merged")
+    table = latest_postings(spark, root)
+    table.merge(_postings(spark, DELIVERIES[:2]), f"{root}/stage")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    batch = _postings(spark, DELIVERIES[3:])
+    table.merge(batch.mapInArrow(counted, batch.schema), f"{root}/stage")
+    assert {(r.posting_id, int(r.amount)) for r in table.read().collect()} == {(1, 12), (2, 5), (3, 7), (4, 1)}
+    assert read.value <= 3 * len(DELIVERIES[3:])
