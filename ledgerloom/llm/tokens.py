@@ -9,6 +9,7 @@ of their bytes; only new ones go through the tokenizers library.
 from __future__ import annotations
 
 import json
+import threading
 import unicodedata
 from collections.abc import Iterator
 
@@ -23,6 +24,7 @@ from tokenizers import Tokenizer
 from ledgerloom.llm.shingles import text_slices, word_spans
 
 SLICE_BYTES = 1 << 20
+KEEP_SECONDS = 15
 CHUNK_MEMORY = 3_000_000
 WORD_MEMORY = 200_000
 
@@ -144,15 +146,27 @@ class WordEncoder:
 
 
 _encoders: dict[int, WordEncoder] = {}
+_release: threading.Timer | None = None
 
 
 def worker_encoder(definition: Broadcast) -> WordEncoder:
-    """This worker's encoder for a broadcast tokenizer definition; it keeps its memory between tasks."""
+    """This worker's encoder for a broadcast tokenizer definition; it keeps its memory between tasks.
+
+    Spark goes on using the worker for other jobs, so the encoder is given up
+    once no task has asked for it for ``KEEP_SECONDS``.
+    """
+    global _release
+    if _release is not None:
+        _release.cancel()
     key = hash(definition.value)
-    if key not in _encoders:
+    encoder = _encoders.get(key)
+    if encoder is None:
         _encoders.clear()
-        _encoders[key] = WordEncoder(definition.value)
-    return _encoders[key]
+        encoder = _encoders[key] = WordEncoder(definition.value)
+    _release = threading.Timer(KEEP_SECONDS, _encoders.clear)
+    _release.daemon = True
+    _release.start()
+    return encoder
 
 
 def broadcast_definition(spark: SparkSession, tokenizer_file: str) -> Broadcast:
