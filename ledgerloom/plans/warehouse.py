@@ -23,7 +23,7 @@ from ledgerloom.plans.balances import SNAPSHOT_COLUMNS, daily_balance_snapshot
 from ledgerloom.plans.parties import (
     PARTY_DIM_COLUMNS, party_core, party_dimension, party_key_map, quarantine_party_rows,
 )
-from ledgerloom.plans.postings import dedupe_postings
+from ledgerloom.plans.postings import latest_in_months
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.publish import current_version, publish, publish_version
 from ledgerloom.sources.readers import Tables
@@ -184,7 +184,7 @@ def refresh_turnover_aggregate_at(spark: SparkSession, base_dir: str, agg_path:
     """
     months = touched_months(postings, batch)
     # Only postings that now belong to a touched month are converted and looked up again.
-    current = dedupe_postings(postings).join(months, month_start("booked_at") == months["month"], "left_semi")
+    current = latest_in_months(postings, months)
     staged = scratch_path(spark, "turnover_refresh")
     publish(turnover_aggregate(fact_with_regions_t(spark, base_dir, current)).withColumn("is_tombstone", F.lit(False)), staged)
     fresh = spark.read.parquet(staged)

@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.conform import month_start
 from ledgerloom.plans.accounts import fact_with_regions
 from ledgerloom.plans.oracle import FACT, TURNOVER_AGG
-from ledgerloom.plans.postings import dedupe_postings
+from ledgerloom.plans.postings import latest_in_months
 from ledgerloom.plans.warehouse import AGG_GRAIN, touched_months, turnover_aggregate
 from ledgerloom.sources.publish import new_stamp, publish, release, released
 from ledgerloom.sources.readers import Tables
@@ -70,14 +69,17 @@ class TurnoverTables:
         faulty = postings.filter((F.col("loaded_at") >= loaded[0]) & (F.col("loaded_at") < loaded[1]))
         if "withdrawn" in current:
             earlier = self.spark.read.parquet(current["withdrawn"])
-            faulty = earlier.unionByName(faulty.join(earlier.select(*DELIVERY), DELIVERY, "left_anti"))
+            faulty = faulty.join(earlier.select(*DELIVERY), DELIVERY, "left_anti")
+            if faulty.isEmpty():
+                return
+            faulty = earlier.unionByName(faulty)
         folders = {name: f"{self.root}/{name}/{stamp}" for name in ("withdrawn", "changed_months")}
         publish(faulty, folders["withdrawn"])
         withdrawn = self.spark.read.parquet(folders["withdrawn"])
         publish(touched_months(postings, withdrawn), folders["changed_months"])
         months = self.spark.read.parquet(folders["changed_months"])
-        left = dedupe_postings(postings.join(withdrawn.select(*DELIVERY), DELIVERY, "left_anti"))
-        changed = self._store(left.join(months, month_start("booked_at") == months["month"], "left_semi"), f"{stamp}-changed")
+        left = postings.join(withdrawn.select(*DELIVERY), DELIVERY, "left_anti")
+        changed = self._store(latest_in_months(left, months), f"{stamp}-changed")
         release(self.spark, self.root, stamp, {"fact": current["fact"], "aggregate": current["aggregate"], **folders,
                                                **{f"{name}_changed": folder for name, folder in changed.items()}})
 

@@ -6,19 +6,22 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.graph import chain_ends
 from ledgerloom.operators.tuning import choose_aggregates, grouping_sizes
 from ledgerloom.plans import jobs
 from ledgerloom.plans.erasure import ERASED_HISTORY_SQL, PartyArchive
 from ledgerloom.plans.interest import MONTHLY_INTEREST_SQL, monthly_interest_accrual
+from ledgerloom.plans.postings import dedupe_postings, latest_in_months
 from ledgerloom.plans.restatements import RESTATEMENT_SQL, turnover_restatement_audit
 from ledgerloom.plans.revaluation import FX_REVALUATION_SQL, fx_revaluation_daily
 from ledgerloom.plans.successions import REASSIGNED_POSTINGS_SQL, branches_in_charge
 from ledgerloom.plans.withdrawals import WITHDRAWN_LOAD_SQL, TurnoverTables
 from ledgerloom.session import scratch_path
+from ledgerloom.sources.publish import released
 from ledgerloom.sources.readers import Tables
-from ledgerloom.sources.schemas import SCHEMAS
+from ledgerloom.sources.schemas import POSTINGS, SCHEMAS
 from tests.compare import check_against_sql
 
 SQL = {"fx_revaluation_daily": FX_REVALUATION_SQL, "closed_branch_reassignment": REASSIGNED_POSTINGS_SQL,
@@ -175,3 +178,25 @@ def test_later_loads_keep_withdrawn_postings_out(spark, data_root):
     assert 0 < faulty.count() == tables.postings.count() - published.accepted(tables.postings).count()
     published.build()
     assert sorted(published.read("aggregate").select("month", "postings", "rub_sum").collect()) == after
+
+
+def test_a_load_is_withdrawn_only_once(spark, data_root):
+    published = TurnoverTables(Tables(spark, os.path.join(data_root, "sf0.001")), scratch_path(spark, "withdrawn"))
+    published.build()
+    published.withdraw("2024-06-03", "2024-06-10")
+    after = released(spark, published.root)
+    published.withdraw("2024-06-03", "2024-06-10")
+    assert released(spark, published.root) == after
+
+
+def test_a_posting_counts_in_the_month_of_its_latest_delivery(spark):
+    # Made-up deliveries: posting 1 moves to April, 2 moves to March, 3 stays.
+    rows = [(1, "2024-03-31", "2024-04-01"), (1, "2024-04-01", "2024-04-02"), (2, "2024-04-01", "2024-04-02"), (2, "2024-03-31", "2024-04-03"),
+            (3, "2024-03-05", "2024-03-06"), (3, "2024-03-05", "2024-03-06"), (4, None, "2024-03-06")]
+    deliveries = spark.createDataFrame(rows, "posting_id long, booked_at string, loaded_at string")
+    deliveries = deliveries.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("booked_at", "loaded_at")})
+    postings = deliveries.select(*[F.col(f.name) if f.name in deliveries.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in POSTINGS.fields])
+    months = spark.sql("SELECT DATE'2024-03-01' AS month")
+    found = latest_in_months(postings, months)
+    assert found.schema.names == dedupe_postings(postings).schema.names
+    assert sorted((r.posting_id, str(r.booked_at.date())) for r in found.collect()) == [(2, "2024-03-31"), (3, "2024-03-05")]
