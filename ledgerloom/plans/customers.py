@@ -30,11 +30,13 @@ def customer_360(warehouse: Warehouse, day: str = YEAR_END) -> DataFrame:
     and each column adds up to its own source.  What belongs to no known
     party goes to the unknown member (-1).
     """
+    # Compressed files are far smaller than their rows: without the hints Spark would broadcast
+    # the keys of all parties and accounts, several times over.
     keys = warehouse.party_key_map
 
     def by_party(df: DataFrame, system: str, ref: str, **measures: Column) -> DataFrame:
         of_system = keys.filter(F.col("source_system") == system).select(F.col("party_ref").alias(ref), "party_key")
-        keyed = df.join(of_system, ref, "left").withColumn("party_key", F.coalesce("party_key", F.lit(UNKNOWN_KEY)))
+        keyed = df.join(of_system.hint("merge"), ref, "left").withColumn("party_key", F.coalesce("party_key", F.lit(UNKNOWN_KEY)))
         return keyed.groupBy("party_key").agg(*[m.alias(n) for n, m in measures.items()])
 
     versions = warehouse.build_account_dimension.filter(F.col("account_key") != UNKNOWN_KEY)
@@ -44,13 +46,13 @@ def customer_360(warehouse: Warehouse, day: str = YEAR_END) -> DataFrame:
     on_day = F.lit(day).cast("date")
     rates = warehouse.fx_daily_rate_series.filter(F.col("day") == on_day).select("currency", "rate")
     held = (warehouse.daily_balance_snapshot.filter((F.col("month") == F.trunc(on_day, "month")) & (F.col("balance_date") == on_day))
-            .join(rates, "currency", "left").join(current.select("account_id", "owner_ref"), "account_id", "left"))
+            .join(rates, "currency", "left").join(current.select("account_id", "owner_ref").hint("merge"), "account_id", "left"))
     rate = F.when(F.col("currency") == "RUB", F.lit(1).cast("decimal(18,6)")).otherwise(F.col("rate"))
     balances = by_party(held, "CBS", "owner_ref", balance_rub=_total(round_money(F.col("ledger_balance") * rate)))
 
     in_year = F.col("month").between(F.trunc(on_day, "year"), on_day)
     per_account = warehouse.build_posting_fact.filter(in_year).groupBy("account_key").agg(F.sum("amount_rub").alias("amount_rub"))
-    owned = per_account.join(versions.select("account_key", "owner_ref"), "account_key", "left")
+    owned = per_account.join(versions.select("account_key", "owner_ref").hint("merge"), "account_key", "left")
     turnover = by_party(owned, "CBS", "owner_ref", turnover_rub=_total(F.col("amount_rub")))
 
     loans = by_party(warehouse.loan_application_milestones, "CRM", "party_ref", applications=F.count(F.lit(1)), disbursed=F.count("disbursed_at"))

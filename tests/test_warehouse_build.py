@@ -49,6 +49,16 @@ def test_customer_360(spark, built):
     mart.unpersist()
 
 
+def _broadcasts(df) -> str:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "\n".join(line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+
+
+def test_customer_360_does_not_broadcast_customers_or_accounts(spark, built):
+    found = _broadcasts(customer_360(Warehouse(spark, built[1])))
+    assert not any(f"Join [{key}" in found for key in ("owner_ref", "party_ref", "account_id", "account_key"))
+
+
 def test_turnover_by_customer_profile(spark, built):
     base, _, controls = built
     got = turnover_by_customer_profile(Tables(spark, base)).cache()
