@@ -131,7 +131,8 @@ def turnover_aggregate_from_star(fact: DataFrame, account_dim: DataFrame) -> Dat
     so an account with very many postings is one row per channel and month by then.
     """
     per_account = build_aggregate(fact, ["account_key", "channel", "month"], agg_measures())
-    named = per_account.join(account_dim.select("account_key", "region_name", "product_family"), "account_key", "left")
+    # A stored dimension is far smaller than its rows: without the hint Spark would broadcast all account versions.
+    named = per_account.join(account_dim.select("account_key", "region_name", "product_family").hint("merge"), "account_key", "left")
     return _finish_agg(roll_up(named, AGG_GRAIN, {name: kind for name, (kind, _) in agg_measures().items()}))
 
 

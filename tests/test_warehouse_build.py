@@ -8,6 +8,8 @@ from ledgerloom.plans import build
 from ledgerloom.plans.build import Warehouse, build_warehouse
 from ledgerloom.plans.customers import CUSTOMER_360_SQL, TURNOVER_BY_PROFILE_SQL, customer_360, turnover_by_customer_profile
 from ledgerloom.plans.oracle import ORACLE_SQL
+from ledgerloom.plans.parties import party_key_map
+from ledgerloom.plans.warehouse import turnover_aggregate_from_star
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.readers import Tables
 from tests.compare import diff_rows, duckdb_rows
@@ -59,6 +61,12 @@ def test_customer_360_does_not_broadcast_customers_or_accounts(spark, built):
     assert not any(f"Join [{key}" in found for key in ("owner_ref", "party_ref", "account_id", "account_key"))
 
 
+def test_building_does_not_broadcast_stored_dimensions(spark, built):
+    w = Warehouse(spark, built[1])
+    assert "Join [tax_id" not in _broadcasts(party_key_map(w.load_party_core, w.build_party_dimension))
+    assert "Join [account_key" not in _broadcasts(turnover_aggregate_from_star(w.build_posting_fact, w.build_account_dimension))
+
+
 def test_turnover_by_customer_profile(spark, built):
     base, _, controls = built
     got = turnover_by_customer_profile(Tables(spark, base)).cache()
