@@ -106,7 +106,7 @@ class LatestTable:
         merged = latest(rows, self.key, [self.order_col])
         publish(merged, stage, [self.part_col], mode="errorifexists")
         staged = with_tombstones(self.spark.read.schema(merged.schema).parquet(stage), touched, self.part_col)
-        publish(staged, self.path, [self.part_col], mode="replace_partitions" if have else "errorifexists")
+        publish(staged, self.path, [self.part_col], mode="replace_partitions" if have else "errorifexists", clustered=True)
         return staged
 
 

@@ -3,9 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
+from ledgerloom.plans import maintained
 from ledgerloom.plans.nightly import LOAD_DAY, NightlyLoad, by_load_day, latest_postings, nightly_incremental_load
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.increments import extract_increment
+from ledgerloom.sources.publish import publish
 from ledgerloom.sources.schemas import SCHEMAS
 
 NIGHTS = [dt.datetime(2024, 3, 1) + dt.timedelta(days=k) for k in range(6)]
@@ -79,3 +81,30 @@ def test_merging_reads_the_batch_three_times_at_most(spark):
     table.merge(batch.mapInArrow(counted, batch.schema), f"{root}/stage")
     assert {(r.posting_id, int(r.amount)) for r in table.read().collect()} == {(1, 12), (2, 5), (3, 7), (4, 1)}
     assert read.value <= 3 * len(DELIVERIES[3:])
+
+
+def test_merged_months_are_moved_to_their_folders_once(spark, monkeypatch):
+    moved = []
+
+    def watched(df, path, partition_by=(), mode="errorifexists", clustered=False):
+        if partition_by and not clustered:
+            moved.append(path)
+        publish(df, path, partition_by, mode, clustered)
+
+    monkeypatch.setattr(maintained, "publish", watched)
+    root = scratch_path(spark, "moved-once")
+    table = latest_postings(spark, root)
+    for batch in (DELIVERIES[:4], DELIVERIES[4:]):
+        table.merge(_postings(spark, batch), f"{root}/stage")
+    assert len(moved) == 2 and all(path.startswith(f"{root}/stage/") for path in moved)
+    assert {(r.posting_id, int(r.amount)) for r in table.read().collect()} == {(1, 12), (2, 5), (3, 7), (4, 1)}
+
+
+def test_clustered_rows_are_written_where_they_are(spark):
+    rows = spark.range(0, 8, 1, 8).selectExpr("id", "1 AS month")
+    files = {}
+    for clustered in (False, True):
+        path = scratch_path(spark, "clustered")
+        publish(rows, path, ["month"], clustered=clustered)
+        files[clustered] = len(spark.read.parquet(path).inputFiles())
+    assert files == {False: 1, True: 8}
